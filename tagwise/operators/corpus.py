@@ -62,7 +62,7 @@ def clean_text(df: DataFrame, html_replacement: str = "") -> DataFrame:
 
 def _ordered_tags(pairs: Column) -> Column:
     """Sorted (Pos, Tag) structs to the list of non-null tags in position order."""
-    ordered = F.array_sort(pairs)
+    ordered = F.sort_array(pairs)
     return F.transform(F.filter(ordered, lambda p: p["Tag"].isNotNull()), lambda p: p["Tag"])
 
 
