@@ -289,3 +289,14 @@ UNION ALL SELECT 'unnormalised_tag', count(*) FILTER (
 UNION ALL SELECT 'orphan_tag_questions', count(*) FROM ti WHERE Id NOT IN (SELECT Id FROM qi)
 UNION ALL SELECT 'untagged_questions', count(*) FROM qi WHERE Id NOT IN (SELECT Id FROM ti)
 """
+
+# Reference SQL: distinct questions per UTC creation year (null year for a null date).
+DISTINCT_QUESTIONS_PER_YEAR_SQL = """
+SELECT CAST(year(timezone('UTC', CreationDate)) AS INTEGER) AS year, count(DISTINCT Id) AS count
+FROM questions GROUP BY 1
+"""
+
+# Reference SQL: distinct (Id, Pos) assignments per non-null tag.
+TAG_ASSIGNMENT_COUNTS_SQL = """
+SELECT Tag, count(*) AS count FROM (SELECT DISTINCT Id, Pos, Tag FROM tags WHERE Tag IS NOT NULL) GROUP BY Tag
+"""

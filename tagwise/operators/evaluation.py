@@ -116,19 +116,22 @@ def _class_grid(spark, classes: Sequence[str]) -> DataFrame:
     )
 
 
+def align_counts(cells: DataFrame, classes: Sequence[str] = CLASS_TAGS) -> DataFrame:
+    """Confusion counts (actual, predicted, n) on a fixed square grid of classes, zeros included."""
+    grid = _class_grid(cells.sparkSession, classes)
+    joined = grid.join(cells, ["actual", "predicted"], "left")
+    return joined.select(
+        "actual", "predicted", "actual_pos", "predicted_pos", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count")
+    )
+
+
 def aligned_confusion(
     pred: DataFrame, classes: Sequence[str] = CLASS_TAGS, actual: str = "primary_tag", predicted: str = "predicted_label"
 ) -> DataFrame:
     """Square confusion matrix over a fixed class order on both axes, zeros included."""
-    cells = confusion_counts(pred, actual, predicted)
-    grid = _class_grid(pred.sparkSession, classes)
-    joined = grid.join(cells, ["actual", "predicted"], "left")
-    return joined.select(
-        F.col("actual").alias(actual),
-        F.col("predicted").alias(predicted),
-        "actual_pos",
-        "predicted_pos",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
+    aligned = align_counts(confusion_counts(pred, actual, predicted), classes)
+    return aligned.select(
+        F.col("actual").alias(actual), F.col("predicted").alias(predicted), "actual_pos", "predicted_pos", "count"
     )
 
 

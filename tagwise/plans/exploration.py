@@ -110,8 +110,8 @@ def run_exploration_report(corpus: DataFrame, tags: DataFrame, out_dir: str) ->
     """Write the seven exploration tables as CSV folders under ``out_dir``.
 
     Each table is small (bounded by tags, years or a fixed row count), so it
-    is written as one part file. Returns one row per table: its name, path
-    and row count, read back from the written output.
+    is written as one part file. Returns one row per table: its name and row
+    count, read back from the written output.
     """
     spark = corpus.sparkSession
     written = []
@@ -121,7 +121,15 @@ def run_exploration_report(corpus: DataFrame, tags: DataFrame, out_dir: str) ->
         written.append((name, path))
     rows = None
     for name, path in written:
-        n = spark.read.option("header", "true").csv(path).agg(F.count(F.lit(1)).alias("rows"))
-        part = n.select(F.lit(name).alias("table"), F.lit(path).alias("path"), F.col("rows").cast("long"))
+        n = spark.read.option("header", "true").option("multiLine", "true").csv(path).agg(F.count(F.lit(1)).alias("rows"))
+        part = n.select(F.lit(name).alias("table"), F.col("rows").cast("long"))
         rows = part if rows is None else rows.unionByName(part)
     return rows
+
+
+def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the seven exploration tables as CSV and list what was written."""
+    from tagwise.session import work_dir
+
+    out = work_dir(spark, "exploration")
+    return run_exploration_report(inputs.corpus(spark, folder), inputs.tags(spark, folder), out)

@@ -18,6 +18,7 @@ from tagwise.sources.schemas import QUESTIONS_SCHEMA, TAGS_SCHEMA
 # that no real value uses so that empty and quoted-empty fields differ.
 _COMMON = {
     "header": "true",
+    "timeZone": "UTC",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
@@ -28,8 +29,10 @@ _COMMON = {
 _READ = {
     **_COMMON,
     "mode": "FAILFAST",
-    # An unquoted empty field is null; a quoted empty field is ''.
-    "nullValue": "",
+    # An unquoted empty field is null (the parser reports it as null) and a
+    # quoted empty field is ''. The null marker is a control character that
+    # no exported value consists of, so no real value is mistaken for null.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
 }
