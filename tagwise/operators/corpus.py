@@ -172,40 +172,40 @@ def _valid_closed_date(c: Column) -> Column:
 def validate_raw_inputs(questions: DataFrame, tags: DataFrame) -> DataFrame:
     """Count each kind of defect in the raw inputs; every check is reported.
 
-    Question-level checks run over one aggregate of the distinct questions,
-    tag checks over one aggregate of the distinct (Id, Pos) rows, and the two
-    cross-table checks over a full outer join of distinct ids. The result is
-    unpivoted to one row per check.
+    Each row is first reduced to integer defect flags, so the aggregates on
+    ``Id`` (questions) and on (Id, Pos) (tags) shuffle only fixed-width flags,
+    never the text. Repeated copies share their flags, so ``max`` per key is
+    the key's flag. The two cross-table checks come from a full outer join
+    of distinct ids. The result is unpivoted to one row per check.
     """
+    cd = F.col("ClosedDate")
+    flag = {
+        "null_title": F.col("Title").isNull(),
+        "null_body": F.col("Body").isNull(),
+        "null_score": F.col("Score").isNull(),
+        "null_creation_date": F.col("CreationDate").isNull(),
+        "empty_title": F.coalesce(F.col("Title") == "", F.lit(False)),
+        "empty_body": F.coalesce(F.col("Body") == "", F.lit(False)),
+        "bad_closed_date": cd.isNotNull() & (cd != "NA") & ~F.coalesce(_valid_closed_date(cd), F.lit(False)),
+    }
     q = questions.groupBy("Id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.first("Title", ignorenulls=False).alias("Title"),
-        F.first("Body", ignorenulls=False).alias("Body"),
-        F.first("Score", ignorenulls=False).alias("Score"),
-        F.first("CreationDate", ignorenulls=False).alias("CreationDate"),
-        F.first("ClosedDate", ignorenulls=False).alias("ClosedDate"),
+        F.count(F.lit(1)).alias("_rows"), *[F.max(c.cast("int")).alias(n) for n, c in flag.items()]
     )
-    cd = F.col("ClosedDate")
     q_counts = q.agg(
         (F.sum("_rows") - F.count(F.lit(1))).alias("repeated_question_rows"),
-        F.count_if(F.col("Title").isNull()).alias("null_title"),
-        F.count_if(F.col("Body").isNull()).alias("null_body"),
-        F.count_if(F.col("Score").isNull()).alias("null_score"),
-        F.count_if(F.col("CreationDate").isNull()).alias("null_creation_date"),
-        F.count_if(F.col("Title") == "").alias("empty_title"),
-        F.count_if(F.col("Body") == "").alias("empty_body"),
-        F.count_if(cd.isNotNull() & (cd != "NA") & ~F.coalesce(_valid_closed_date(cd), F.lit(False))).alias(
-            "bad_closed_date"
-        ),
+        *[F.count_if(F.col(n) == 1).alias(n) for n in flag],
     )
-    t = tags.groupBy("Id", "Pos").agg(F.count(F.lit(1)).alias("_rows"), F.first("Tag", ignorenulls=False).alias("Tag"))
     tag = F.col("Tag")
+    t_flag = {
+        "null_tag": tag.isNull(),
+        "unnormalised_tag": tag.isNotNull() & (tag != F.regexp_replace(F.lower(tag), EDGE_BLANKS, "")),
+    }
+    t = tags.groupBy("Id", "Pos").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.max(c.cast("int")).alias(n) for n, c in t_flag.items()]
+    )
     t_counts = t.agg(
         (F.sum("_rows") - F.count(F.lit(1))).alias("repeated_tag_rows"),
-        F.count_if(tag.isNull()).alias("null_tag"),
-        F.count_if(tag.isNotNull() & (tag != F.regexp_replace(F.lower(tag), EDGE_BLANKS, ""))).alias(
-            "unnormalised_tag"
-        ),
+        *[F.count_if(F.col(n) == 1).alias(n) for n in t_flag],
     )
     ids = (
         questions.select("Id").distinct().withColumn("_q", F.lit(1))
