@@ -22,13 +22,13 @@ FORUM_STOP_WORDS = (
     "file", "error", "work", "make", "way", "also", "would", "could", "run", "try",
     "line", "set", "value", "add", "new", "see", "help", "following", "example",
     "please", "thanks", "question",
-)
+)
 
 # Programming words also removed before topic modelling.
 PROGRAMMING_STOP_WORDS = (
     "function", "class", "method", "object", "return", "string", "number", "data",
     "list", "array", "type", "null", "true", "false", "com", "http", "www",
-)
+)
 
 TOPIC_STOP_WORDS = FORUM_STOP_WORDS + PROGRAMMING_STOP_WORDS
 
@@ -52,7 +52,7 @@ ENGLISH_STOP_WORDS = (
     "don't", "doesn't", "didn't", "won't", "wouldn't", "shan't", "shouldn't", "mustn't", "can't",
     "couldn't", "cannot", "could", "here's", "how's", "let's", "ought", "that's", "there's",
     "what's", "when's", "where's", "who's", "why's", "would",
-)
+)
 
 HASH_BUCKETS = 16_384
 TOPIC_VOCAB_SIZE = 5_000

@@ -50,7 +50,7 @@ def stratified_sample(
     if method == "random":
         return df.sampleBy(col, fractions, seed)
     if not fractions:
-        return df.limit(0)
+        return df.filter(F.lit(False))
     fmap = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(v))])
     return df.filter(unit_hash(SAMPLE_SALT, seed, key) < F.element_at(fmap, F.col(col)))
 
@@ -76,7 +76,7 @@ def capped_sample(df: DataFrame, n: int = 100_000, seed: int = 42, method: str =
         ranked.orderBy("_u", key).limit(n).agg(F.max(F.struct("_u", key)).alias("_m")).collect()[0]["_m"]
     )
     if cutoff is None:
-        return df.limit(0)
+        return df.filter(F.lit(False))
     pair = F.struct(u.alias("_u"), F.col(key).alias(key))
     limit = F.struct(F.lit(cutoff["_u"]).alias("_u"), F.lit(cutoff[key]).cast(df.schema[key].dataType).alias(key))
     return df.filter((u < frac) & (pair <= limit))

@@ -13,6 +13,7 @@ import rows
 
 
 def test_result_roundtrip_keeps_null_and_empty_apart(spark, scratch):
+    # Made-up tag counts covering null, empty, literal words, blanks, quotes and line breaks.
     data = [("a", 1), (None, 2), ("", 3), ("null", 4), ("nan", 5), (" x ", 6), ('q"uote, and\nnewline', 7), ("NA", 8), ("\t", 9)]
     schema = T.StructType([T.StructField("Tag", T.StringType()), T.StructField("n", T.LongType())])
     path = os.path.join(scratch, "roundtrip")

@@ -16,7 +16,7 @@ def _pred(spark):
         (1, "python", "python"), (2, "python", "python"), (3, "python", "java"),
         (4, "java", "java"), (5, "java", "python"), (6, "c#", "java"),
         (7, "c#", "java"), (8, "php", "php"), (9, "php", "unknown"),
-    ]
+    ]
     return spark.createDataFrame(rows, "Id long, primary_tag string, predicted_label string")
 
 

@@ -39,7 +39,7 @@ def test_first_and_all_matches(spark):
     assert pairs == [
         ("rId1", "backup", "a.png"), ("rId1", "backup", "b.png"), ("rId1", "plot", "a.png"),
         ("rId2", "appendix", "z.png"), ("rId3", "plot", "empty.png"), ("rId4", "", ""),
-    ]
+    ]
 
 
 def test_slot_status(spark):

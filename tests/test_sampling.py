@@ -11,6 +11,7 @@ from tagwise.operators import sampling
 
 
 def _classes(spark, sizes):
+    """Made-up labelled rows: consecutive ids, classes of the given sizes."""
     rows = []
     i = 0
     for cls, n in sizes.items():
