@@ -9,6 +9,7 @@ from tagwise.functions.labels import (
     restore_score,
     round_half_away,
     round_mean_half_away,
+    round_metric,
     score_band,
     score_bucket,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "restore_score",
     "round_half_away",
     "round_mean_half_away",
+    "round_metric",
     "score_band",
     "score_bucket",
     "strip_html",

@@ -110,3 +110,8 @@ def round_mean_half_away(total: Column | str, count: Column | str, digits: int =
 def round_half_away(col: Column | str, digits: int = 2) -> Column:
     """Round a double half away from zero to ``digits`` places."""
     return F.round(_col(col), digits)
+
+
+def round_metric(col: Column | str, digits: int = 2, scale: float = 1.0) -> Column:
+    """A metric for display: multiplied by ``scale`` (100 for percent), then rounded."""
+    return F.round(_col(col) * F.lit(float(scale)), digits)

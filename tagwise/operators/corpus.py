@@ -51,6 +51,26 @@ def project_metadata(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
+def filter_score(df: DataFrame, lo: int | None = None, hi: int | None = None, col: str = "Score") -> DataFrame:
+    """Keep rows with ``lo <= score <= hi`` (either bound optional; equal bounds test equality)."""
+    cond = F.col(col).isNotNull()
+    if lo is not None:
+        cond = cond & (F.col(col) >= lo)
+    if hi is not None:
+        cond = cond & (F.col(col) <= hi)
+    return df.filter(cond)
+
+
+def filter_has_tag(df: DataFrame, tag: str, col: str = "tag_list") -> DataFrame:
+    """Rows whose tag list holds exactly ``tag`` (case-sensitive, untrimmed) at any position."""
+    return df.filter(F.array_contains(col, tag))
+
+
+def filter_classes(df: DataFrame, col: str, classes: Sequence[str]) -> DataFrame:
+    """Rows whose ``col`` is exactly one of ``classes``."""
+    return df.filter(F.col(col).isin(list(classes)))
+
+
 def clean_text(df: DataFrame, html_replacement: str = "") -> DataFrame:
     """Add ``Body_clean``, ``text`` (Title, a space, Body_clean) and ``text_length``."""
     return (
@@ -111,7 +131,7 @@ def tag_facts(corpus: DataFrame, cols: Sequence[str] = ("Id", "Score")) -> DataF
 def labelled_rows(corpus: DataFrame, classes: Sequence[str] = CLASS_TAGS) -> DataFrame:
     """Corpus rows whose primary (first) tag is exactly one of ``classes``."""
     first = F.try_element_at(F.col("tag_list"), F.lit(1))
-    return corpus.withColumn("primary_tag", first).filter(F.col("primary_tag").isin(list(classes)))
+    return filter_classes(corpus.withColumn("primary_tag", first), "primary_tag", classes)
 
 
 def cleaning_funnel(questions: DataFrame, tags: DataFrame) -> DataFrame:

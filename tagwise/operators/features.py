@@ -372,3 +372,51 @@ BUILD_VOCABULARY_SQL = _SQL["build_vocabulary"]
 COUNT_VECTORS_SQL = _SQL["count_vectors"]
 # TF-IDF weights of the labelled rows over the classifier vocabulary, in long form.
 TF_IDF_SQL = _SQL["tf_idf"]
+
+
+def remove_domain_stop_words(
+    df: DataFrame, input_col: str = "tokens", output_col: str = "words", extra: Sequence[str] = TOPIC_STOP_WORDS
+) -> DataFrame:
+    """English stop words plus domain words (forum words for regression, all 49 for topics)."""
+    return remove_stop_words(df, input_col, output_col, extra)
+
+
+def drop_empty_tokens(df: DataFrame, col: str = "words") -> DataFrame:
+    """Remove empty tokens, which white-space splitting keeps by default."""
+    return df.withColumn(col, F.filter(col, lambda w: w != ""))
+
+
+def fit_text_pipeline(
+    train: DataFrame,
+    extra_stop_words: Sequence[str] = (),
+    vocabulary: Sequence[str] | None = None,
+    num_features: int = HASH_BUCKETS,
+    min_doc_freq: int = CLASSIFIER_MIN_DF,
+    text_col: str = "text",
+    extra_cols: Sequence[str] = (),
+    output_col: str = "features",
+):
+    """Fit the feature stages once (tokens, stop words, counts, IDF, optional assembly).
+
+    With a ``vocabulary`` the counts are over its terms, else words are hashed
+    into ``num_features`` buckets; ``extra_cols`` are appended to the vector.
+    The returned ``PipelineModel`` applies the same features to other data.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
+
+    tf_col = "_tf"
+    idf_col = output_col if not extra_cols else "_tfidf"
+    stages = [
+        Tokenizer(inputCol=text_col, outputCol="_tokens"),
+        StopWordsRemover(
+            inputCol="_tokens", outputCol="_words", stopWords=english_stop_words() + list(extra_stop_words), caseSensitive=False
+        ),
+        CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="_words", outputCol=tf_col)
+        if vocabulary is not None
+        else HashingTF(inputCol="_words", outputCol=tf_col, numFeatures=num_features),
+        IDF(inputCol=tf_col, outputCol=idf_col, minDocFreq=min_doc_freq),
+    ]
+    if extra_cols:
+        stages.append(VectorAssembler(inputCols=[idf_col, *extra_cols], outputCol=output_col))
+    return Pipeline(stages=stages).fit(train)

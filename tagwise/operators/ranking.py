@@ -41,6 +41,20 @@ def top_then_rank(
     return rank_rows(top_k(df, pick_by, n), rank_by, name)
 
 
+def head_extract(df: DataFrame, cols: Sequence[str], n: int, key: str = "Id") -> DataFrame:
+    """``n`` rows of ``cols`` chosen reproducibly: those with the smallest ``key``."""
+    return top_k(df.select(*dict.fromkeys([key, *cols])), [key], n)
+
+
+def union_tagged(frames: dict[str, DataFrame], label_col: str = "tag") -> DataFrame:
+    """``UNION ALL`` of per-label results, each marked with its label in ``label_col``."""
+    out = None
+    for label, df in frames.items():
+        part = df.select(F.lit(label).alias(label_col), *df.columns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def ordinal_position(col: Column | str, order: Sequence[str]) -> Column:
     """1-based position of a value in a declared order; unknown values sort last."""
     c = F.col(col) if isinstance(col, str) else col

@@ -73,6 +73,23 @@ def match_by_content(
     return joined.select("name", F.col("_best.match_pool").alias("match_pool"), F.col("_best.match_name").alias("match_name"))
 
 
+def verify_content(expected: DataFrame, actual: DataFrame, key: str = "name") -> DataFrame:
+    """Per expected key: 'OK' when the actual bytes equal the expected ones, 'MISMATCH'
+    when they differ, 'MISSING' when no actual row has the key.
+
+    Both inputs have ``key`` and ``content``; keys are unique on each side.
+    """
+    exp = expected.select(key, F.col("content").alias("_exp"))
+    act = actual.select(key, F.col("content").alias("_act"))
+    joined = exp.join(act, key, "left")
+    status = (
+        F.when(F.col("_act").isNull(), F.lit("MISSING"))
+        .when(F.col("_act") == F.col("_exp"), F.lit("OK"))
+        .otherwise(F.lit("MISMATCH"))
+    )
+    return joined.select(key, status.alias("status"))
+
+
 def reconcile_slots(figures: DataFrame, slots: DataFrame, order: Sequence[str] = SOURCE_POOLS) -> DataFrame:
     """Per report slot: OK, MISMATCH or MISSING against its expected file, and the image's source.
 

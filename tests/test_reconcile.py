@@ -81,3 +81,13 @@ def test_spelling_rules_in_order_and_idempotent(spark):
     assert got[5] == ("nothing to change", 0) and got[6] == ("", 0)
     again = reconcile.normalize_spelling(reconcile.normalize_spelling(df).drop("fixes")).collect()
     assert all(r["fixes"] == 0 for r in again)
+
+
+def test_verify_content(spark):
+    # Made-up expected and actual files.
+    expected = spark.createDataFrame([("a", b"1"), ("b", b"2"), ("c", b"")], "name string, content binary")
+    actual = spark.createDataFrame([("a", b"1"), ("b", b"3"), ("c", b"")], "name string, content binary")
+    got = {r["name"]: r["status"] for r in reconcile.verify_content(expected, actual.filter("name <> 'c'")).collect()}
+    assert got == {"a": "OK", "b": "MISMATCH", "c": "MISSING"}
+    same = {r["name"]: r["status"] for r in reconcile.verify_content(expected, actual).collect()}
+    assert same["c"] == "OK"
