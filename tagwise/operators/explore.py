@@ -169,8 +169,22 @@ def length_score_correlation(df: DataFrame, x: str = "text_length", y: str = "Sc
 
 
 def length_vs_score_extract(corpus: DataFrame, n: int = 10_000) -> DataFrame:
-    """The ``n`` rows with the smallest ids: (Id, text_length, Score) for a scatter chart."""
-    return top_k(corpus.select("Id", "text_length", "Score"), ["Id"], n)
+    """The ``n`` rows with the smallest ids: (Id, text_length, Score) for a scatter chart.
+
+    The id threshold is narrowed with a few passes over the three columns,
+    persisted meanwhile, so the final top-n merges about ``n`` rows rather
+    than ``n`` per partition.
+    """
+    from pyspark import StorageLevel
+
+    from tagwise.operators.ranking import smallest_by_key
+
+    pairs = corpus.select("Id", "text_length", "Score").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = smallest_by_key(pairs, "Id", n).collect()
+    finally:
+        pairs.unpersist()
+    return corpus.sparkSession.createDataFrame(rows, pairs.schema)
 
 
 def questions_per_year(corpus: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Forum words removed before score regression, in addition to English stop words.
 FORUM_STOP_WORDS = (
@@ -54,6 +55,15 @@ ENGLISH_STOP_WORDS = (
     "what's", "when's", "where's", "who's", "why's", "would",
 )
 
+VOCABULARY_SCHEMA = T.StructType(
+    [
+        T.StructField("term_index", T.IntegerType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("doc_freq", T.LongType()),
+    ]
+)
+
 HASH_BUCKETS = 16_384
 TOPIC_VOCAB_SIZE = 5_000
 TOPIC_MIN_DF = 10
@@ -139,16 +149,24 @@ def build_vocabulary(doc_terms: DataFrame, size: int = TOPIC_VOCAB_SIZE, min_df:
 
     Ties are broken by term (code-point order) and ``term_index`` numbers the
     terms from 0 in that order. The empty token is a term like any other.
+    The per-term statistics are persisted while a count threshold prunes them
+    to about ``size`` candidates; the vocabulary itself (bounded by ``size``)
+    is returned as a driver-built table, so later joins and broadcasts do not
+    recompute the documents.
     """
-    stats = term_statistics(doc_terms).filter(F.col("doc_freq") >= min_df)
-    top = stats.orderBy(F.col("count").desc(), F.col("term").asc()).limit(size)
-    # The window runs over at most ``size`` rows after the limit.
-    from tagwise.operators.ranking import rank_rows
-
-    ranked = rank_rows(top, [F.col("count").desc(), F.col("term").asc()], "_rank")
-    return ranked.select(
-        (F.col("_rank") - 1).cast("int").alias("term_index"), "term", "count", "doc_freq"
-    )
+    from pyspark import StorageLevel
+
+    from tagwise.operators.ranking import top_k_by_count
+
+    stats = term_statistics(doc_terms).filter(F.col("doc_freq") >= min_df).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        order = [F.col("count").desc(), F.col("term").asc()]
+        rows = top_k_by_count(stats, "count", size, order).collect()
+    finally:
+        stats.unpersist()
+    rows = sorted(rows, key=lambda r: (-r["count"], r["term"]))
+    data = [(i, r["term"], int(r["count"]), int(r["doc_freq"])) for i, r in enumerate(rows)]
+    return doc_terms.sparkSession.createDataFrame(data, VOCABULARY_SCHEMA)
 
 
 def count_vectors(doc_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -24,6 +24,62 @@ def top_k(df: DataFrame, order: OrderSpec, k: int) -> DataFrame:
     return df.orderBy(*_order(order)).limit(k)
 
 
+def top_k_by_count(df: DataFrame, count_col: str, k: int, order: OrderSpec) -> DataFrame:
+    """Exact top ``k`` by a positive count, with only about ``k`` rows reaching the merge.
+
+    A plain top-k sends up to ``k`` rows from every partition to one task. Here
+    a histogram of ``floor(log2(count))`` (at most 64 buckets, read back to the
+    driver) gives the largest power of two ``t`` with at least ``k`` rows at or
+    above it; rows below ``t`` cannot be in the top ``k`` and are filtered out
+    first. ``order`` must start with the count descending. Scan ``df`` cheaply
+    (stored or persisted): it is read twice.
+    """
+    hist = df.groupBy(F.floor(F.log2(F.col(count_col))).alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()
+    cum, threshold = 0, None
+    for r in sorted(hist, key=lambda r: -(r["b"] if r["b"] is not None else -1)):
+        if r["b"] is None:
+            continue
+        cum += r["n"]
+        if cum >= k:
+            threshold = 2.0 ** r["b"]
+            break
+    candidates = df if threshold is None else df.filter(F.col(count_col) >= F.lit(threshold))
+    return top_k(candidates, order, k)
+
+
+def smallest_by_key(df: DataFrame, key: str, n: int, bins: int = 1024, rounds: int = 2) -> DataFrame:
+    """Exactly the ``n`` rows with the smallest numeric ``key`` (nulls left out).
+
+    Instead of a top-n that merges ``n`` rows per partition in one task, a few
+    passes over the key alone narrow a threshold: each pass counts keys in
+    ``bins`` equal ranges (read back to the driver) and keeps the range where
+    the ``n``-th key falls. Rows at or below the final range's upper edge are
+    the candidates, typically ``n`` plus a fraction of one range. Scan ``df``
+    cheaply (stored or persisted): it is read ``rounds + 2`` times.
+    """
+    keyed = df.filter(F.col(key).isNotNull())
+    stats = keyed.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
+    if stats["n"] <= n:
+        return top_k(keyed, [key], n)
+    lo, hi, below = float(stats["lo"]), float(stats["hi"]), 0
+    for _ in range(rounds):
+        width = (hi - lo) / bins
+        if width <= 0:
+            break
+        b = F.least(F.floor((F.col(key).cast("double") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
+        in_range = keyed.filter((F.col(key) >= F.lit(lo)) & (F.col(key) <= F.lit(hi)))
+        hist = {r["b"]: r["c"] for r in in_range.groupBy(b.cast("long").alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()}
+        cum = below
+        for j in range(bins):
+            c = hist.get(j, 0)
+            if cum + c >= n:
+                lo, hi = lo + j * width, (hi if j == bins - 1 else lo + (j + 1) * width)
+                below = cum
+                break
+            cum += c
+    return top_k(keyed.filter(F.col(key) <= F.lit(hi)), [key], n)
+
+
 def rank_rows(df: DataFrame, order: OrderSpec, name: str = "rank", partition_by: Sequence[str] = ()) -> DataFrame:
     """Add a 1-based ``row_number`` under ``order``, overall or per partition key.
 
@@ -43,7 +99,7 @@ def top_then_rank(
 
 def head_extract(df: DataFrame, cols: Sequence[str], n: int, key: str = "Id") -> DataFrame:
     """``n`` rows of ``cols`` chosen reproducibly: those with the smallest ``key``."""
-    return top_k(df.select(*dict.fromkeys([key, *cols])), [key], n)
+    return smallest_by_key(df.select(*dict.fromkeys([key, *cols])), key, n)
 
 
 def union_tagged(frames: dict[str, DataFrame], label_col: str = "tag") -> DataFrame:

@@ -21,6 +21,18 @@ from tagwise.operators.corpus import CORPUS_COLUMNS, attach_tags, clean_text, dr
 from tagwise.sources.schemas import QUESTIONS_SCHEMA, TAGS_SCHEMA
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, on local disk, checkpointed) unless the
+    session already names a state store provider. Applies to queries started afterwards;
+    a restarted query keeps the provider recorded in its checkpoint."""
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def _read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
