@@ -37,3 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``name``."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for inputs that iterative training scans many times: a lost executor
+    then costs a re-read of the checkpoint files, not a recomputation of the
+    whole plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
