@@ -82,8 +82,9 @@ def test_hashed_buckets_match_hashingtf(spark, folder):
     by_doc = {}
     for r in counts.collect():
         by_doc.setdefault(r["Id"], {})[r["bucket"]] = r["count"]
+    bucket = {w: htf.indexOf(w) for w in {w for r in sample for w in r["words"]}}
     for r in sample:
-        expected = Counter(htf.indexOf(w) for w in r["words"])
+        expected = Counter(bucket[w] for w in r["words"])
         assert by_doc.get(r["Id"], {}) == {k: float(v) for k, v in expected.items()}
     # Law: per Id, counts sum to the number of words.
     totals = counts.groupBy("Id").agg(F.sum("count").alias("s"))
