@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagwise.operators.corpus import CORPUS_COLUMNS, collect_tags
+from tagwise.operators.corpus import CORPUS_COLUMNS
 from tagwise.plans import inputs
 from tagwise.session import work_dir
 from tagwise.sources.tables import table_path
@@ -20,12 +20,10 @@ def table_stream_source(folder: str, name: str) -> str:
 
 def streaming_corpus_ingest(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "corpus_stream")
-    tags_path = os.path.join(base, "grouped_tags")
-    collect_tags(inputs.tags(spark, folder)).write.mode("overwrite").parquet(tags_path)
+    table = "grouped_tags_" + os.path.basename(base).replace("-", "_")
+    grouped = ingest.store_grouped_tags(spark, inputs.tags(spark, folder), os.path.join(base, "grouped_tags"), table)
     sink = os.path.join(base, "corpus")
-    q = ingest.start_corpus_ingest(
-        spark, table_stream_source(folder, "questions"), spark.read.parquet(tags_path), sink, os.path.join(base, "checkpoint")
-    )
+    q = ingest.start_corpus_ingest(spark, table_stream_source(folder, "questions"), grouped, sink, os.path.join(base, "checkpoint"))
     q.awaitTermination()
     return spark.read.parquet(sink).select(*CORPUS_COLUMNS)
 

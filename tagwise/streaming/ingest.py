@@ -44,6 +44,29 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def store_grouped_tags(spark: SparkSession, tags: DataFrame, path: str, table: str, buckets: int | None = None) -> DataFrame:
+    """Store per-question tag lists as a table bucketed and sorted by ``Id``.
+
+    The streaming deduplication hash-partitions each micro-batch by ``Id``
+    into ``spark.sql.shuffle.partitions`` parts; with the same bucket count
+    the join to this table reads it without an exchange, so each batch moves
+    only its own rows. The table is registered in the session catalog with
+    its files at ``path``.
+    """
+    from tagwise.operators.corpus import collect_tags
+
+    n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        collect_tags(tags)
+        .write.mode("overwrite")
+        .option("path", path)
+        .bucketBy(n, "Id")
+        .sortBy("Id")
+        .saveAsTable(table)
+    )
+    return spark.table(table)
+
+
 def start_corpus_ingest(
     spark: SparkSession,
     questions_source: str,
@@ -56,8 +79,9 @@ def start_corpus_ingest(
     """Append clean, tagged questions to a Parquet corpus as question files arrive.
 
     ``grouped_tags`` (Id, tag_list, tags_string) is a static table, best
-    stored once as Parquet so each batch only scans it. A question id seen
-    before adds nothing; rows are never dropped for being late.
+    stored once with :func:`store_grouped_tags` so each batch only scans it
+    and joins without reshuffling it. A question id seen before adds
+    nothing; rows are never dropped for being late.
     """
     questions = _read_stream(spark, questions_source, QUESTIONS_SCHEMA, max_files_per_trigger)
     posts = drop_incomplete(questions).dropDuplicates(["Id"])

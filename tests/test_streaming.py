@@ -29,15 +29,14 @@ def test_corpus_ingest_restarts_without_loss_or_duplicates(spark, folder, scratc
     # Repeat a slice of rows in a later file so copies arrive in a different batch.
     doubled = questions.unionByName(questions.filter(F.col("Id") % 7 == 0))
     files = _staged_files(spark, doubled, os.path.join(base, "staged"), 6)
-    grouped = os.path.join(base, "grouped_tags")
-    corpus_ops.collect_tags(tags).write.parquet(grouped)
+    grouped = ingest.store_grouped_tags(spark, tags, os.path.join(base, "grouped_tags"), "grouped_tags_restart_test")
     source, sink, ck = os.path.join(base, "incoming"), os.path.join(base, "corpus"), os.path.join(base, "ck")
     _feed(files[:3], source)
-    q = ingest.start_corpus_ingest(spark, source, spark.read.parquet(grouped), sink, ck, max_files_per_trigger=1)
+    q = ingest.start_corpus_ingest(spark, source, grouped, sink, ck, max_files_per_trigger=1)
     q.awaitTermination()
     first = spark.read.parquet(sink).count()
     _feed(files[3:], source)
-    q = ingest.start_corpus_ingest(spark, source, spark.read.parquet(grouped), sink, ck, max_files_per_trigger=1)
+    q = ingest.start_corpus_ingest(spark, source, grouped, sink, ck, max_files_per_trigger=1)
     q.awaitTermination()
     got = spark.read.parquet(sink).select(*corpus_ops.CORPUS_COLUMNS)
     want = corpus_ops.build_corpus(questions, tags)
