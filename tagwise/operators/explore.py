@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from tagwise.operators.corpus import (
     labelled_rows,
     tag_facts,
 )
-from tagwise.operators.ranking import rank_rows, top_k
+from tagwise.operators.ranking import rank_rows, smallest_by_key, top_k
 
 TREND_TAGS = ("python", "javascript", "java", "c#", "php")
 
@@ -175,10 +176,6 @@ def length_vs_score_extract(corpus: DataFrame, n: int = 10_000) -> DataFrame:
     persisted meanwhile, so the final top-n merges about ``n`` rows rather
     than ``n`` per partition.
     """
-    from pyspark import StorageLevel
-
-    from tagwise.operators.ranking import smallest_by_key
-
     pairs = corpus.select("Id", "text_length", "Score").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = smallest_by_key(pairs, "Id", n).collect()

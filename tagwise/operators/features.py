@@ -12,11 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StopWordsRemover, Tokenizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagwise.operators.corpus import CLASS_TAGS, CLEAN_CORPUS_SQL
+from tagwise.operators.ranking import rank_rows, top_k_by_count
+
 # Forum words removed before score regression, in addition to English stop words.
 FORUM_STOP_WORDS = (
     "use", "used", "using", "want", "need", "know", "like", "get", "one", "code",
@@ -154,10 +159,6 @@ def build_vocabulary(doc_terms: DataFrame, size: int = TOPIC_VOCAB_SIZE, min_df:
     is returned as a driver-built table, so later joins and broadcasts do not
     recompute the documents.
     """
-    from pyspark import StorageLevel
-
-    from tagwise.operators.ranking import top_k_by_count
-
     stats = term_statistics(doc_terms).filter(F.col("doc_freq") >= min_df).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         order = [F.col("count").desc(), F.col("term").asc()]
@@ -257,8 +258,6 @@ def index_labels(labelled: DataFrame, col: str = "primary_tag") -> DataFrame:
     One row per class: the class, its count and ``label``. The class set is
     small (bounded by the class list), so numbering runs in one task.
     """
-    from tagwise.operators.ranking import rank_rows
-
     counts = labelled.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
     ranked = rank_rows(counts, [F.col("count").desc(), F.col(col).asc()], "_r")
     return ranked.select(col, "count", (F.col("_r") - 1).cast("double").alias("label"))
@@ -330,8 +329,6 @@ def vocabulary_cte_sql(source: str, size: int, min_df: int, name: str = "vocab")
 
 
 def _feature_sql():
-    from tagwise.operators.corpus import CLASS_TAGS, CLEAN_CORPUS_SQL
-
     corpus = f"WITH corpus AS ({CLEAN_CORPUS_SQL})"
     classes = ", ".join(f"'{c}'" for c in CLASS_TAGS)
     labelled = (
@@ -420,9 +417,6 @@ def fit_text_pipeline(
     into ``num_features`` buckets; ``extra_cols`` are appended to the vector.
     The returned ``PipelineModel`` applies the same features to other data.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
-
     tf_col = "_tf"
     idf_col = output_col if not extra_cols else "_tfidf"
     stages = [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagwise.functions.labels import creation_year
-from tagwise.operators.corpus import CORPUS_COLUMNS, attach_tags, clean_text, drop_incomplete
+from tagwise.operators.corpus import CORPUS_COLUMNS, attach_tags, clean_text, collect_tags, drop_incomplete
 from tagwise.sources.schemas import QUESTIONS_SCHEMA, TAGS_SCHEMA
 
 
@@ -53,8 +53,6 @@ def store_grouped_tags(spark: SparkSession, tags: DataFrame, path: str, table: s
     only its own rows. The table is registered in the session catalog with
     its files at ``path``.
     """
-    from tagwise.operators.corpus import collect_tags
-
     n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
     (
         collect_tags(tags)
