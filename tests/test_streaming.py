@@ -66,3 +66,25 @@ def test_running_counts_restart_without_double_counting(spark, folder, scratch):
     want_tags = tags.filter("Tag is not null").dropDuplicates(["Id", "Pos"]).groupBy("Tag").count()
     got_tags = spark.read.parquet(tag_counts)
     assert set(map(tuple, got_tags.collect())) == set(map(tuple, want_tags.collect()))
+
+
+def test_tag_counts_on_rocksdb_state(spark, folder, scratch):
+    base = os.path.join(scratch, "stream_rocksdb")
+    tags = spark.read.parquet(os.path.join(folder, "tags.parquet"))
+    files = _staged_files(spark, tags.unionByName(tags.limit(500)), os.path.join(base, "staged"), 3)
+    source, out = os.path.join(base, "in"), os.path.join(base, "counts")
+    before = spark.conf.get(ingest.STATE_PROVIDER_CONF, None)
+    try:
+        if before:
+            spark.conf.unset(ingest.STATE_PROVIDER_CONF)
+        ingest.use_rocksdb_state(spark)
+        assert spark.conf.get(ingest.STATE_PROVIDER_CONF) == ingest.ROCKSDB_PROVIDER
+        _feed(files, source)
+        ingest.start_tag_counts(spark, source, out, os.path.join(base, "ck"), 1).awaitTermination()
+    finally:
+        if before:
+            spark.conf.set(ingest.STATE_PROVIDER_CONF, before)
+        else:
+            spark.conf.unset(ingest.STATE_PROVIDER_CONF)
+    want = tags.filter("Tag is not null").dropDuplicates(["Id", "Pos"]).groupBy("Tag").count()
+    assert set(map(tuple, spark.read.parquet(out).collect())) == set(map(tuple, want.collect()))
