@@ -55,3 +55,38 @@ def test_text_pipeline_fits_once_and_applies(spark):
     assert all("spark" not in r["words"] for r in words.collect())
     empties = features.drop_empty_tokens(spark.createDataFrame([(["", "a", ""],)], "words array<string>"))
     assert empties.collect()[0]["words"] == ["a"]
+
+
+def test_casts_and_projection(spark):
+    # Made-up raw values, some malformed.
+    df = spark.createDataFrame([("3", "1.5", "x"), ("NA", "2", "y")], "Score string, text_length string, other string")
+    cast = corpus_ops.cast_columns(df, {"Score": "int", "text_length": "double"})
+    assert [tuple(r) for r in cast.collect()] == [(3, 1.5, "x"), (None, 2.0, "y")]
+    assert corpus_ops.project_metadata(cast, ["other"]).columns == ["other"]
+
+
+def test_label_functions_edge_values(spark):
+    import datetime as dt
+
+    from tagwise.functions import closure_status, correlation_strength, score_band
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2012, 1, 1), 2.5, 0.51), (None, 100.5, -0.31), (None, -0.5, 0.3), (None, None, None)],
+        "closed timestamp, s double, r double",
+    )
+    got = df.select(closure_status("closed"), score_band("s"), correlation_strength("r")).collect()
+    assert [tuple(r) for r in got] == [
+        ("closed", "1-5", "Strong correlation"),
+        ("open", "100+", "Moderate correlation"),
+        ("open", None, "Weak correlation"),
+        ("open", None, None),
+    ]
+
+
+def test_describe_and_correlation_degenerate_inputs(spark):
+    one = spark.createDataFrame([(5, 5)], "Score int, text_length int")
+    d = {r["column"]: r for r in explore.describe_numeric(one, ["Score", "text_length"]).collect()}
+    assert d["Score"]["count"] == 1 and d["Score"]["mean"] == 5.0 and d["Score"]["stddev"] is None
+    constant = spark.createDataFrame([(1, 7), (2, 7), (3, 7)], "text_length int, Score int")
+    r = explore.length_score_correlation(constant).collect()[0]
+    assert r["r"] is None and r["strength"] is None
