@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +95,9 @@ def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return explore.class_distribution(inputs.labelled(spark, folder))
 
 
+EXPLORATION_COLUMNS = ("Id", "Score", "ClosedDate", "CreationDate", "text_length", "tag_list")
+
+
 def exploration_tables(corpus: DataFrame, tags: DataFrame) -> dict[str, DataFrame]:
     """The seven exploration tables, keyed by their export name."""
     return {
@@ -115,11 +119,17 @@ def run_exploration_report(corpus: DataFrame, tags: DataFrame, out_dir: str) ->
     count, read back from the written output.
     """
     spark = corpus.sparkSession
+    # All seven tables need only these columns; one persisted projection
+    # replaces a scan of the corpus per table.
+    light = corpus.select(*EXPLORATION_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     written = []
-    for name, table in exploration_tables(corpus, tags).items():
-        path = os.path.join(out_dir, name)
-        export_csv(table, path, single_file=True)
-        written.append((name, path))
+    try:
+        for name, table in exploration_tables(light, tags).items():
+            path = os.path.join(out_dir, name)
+            export_csv(table, path, single_file=True)
+            written.append((name, path))
+    finally:
+        light.unpersist()
     rows = None
     for name, path in written:
         n = spark.read.option("header", "true").option("multiLine", "true").csv(path).agg(F.count(F.lit(1)).alias("rows"))
