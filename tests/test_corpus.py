@@ -119,3 +119,25 @@ def test_empty_inputs_give_empty_or_zero_results(spark):
     assert r["r"] is None and r["strength"] is None
     funnel = corpus_ops.cleaning_funnel(q, t).collect()[0]
     assert funnel["rows_loaded"] == 0 and funnel["tagged"] == 0
+
+
+def test_rounding_matches_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    from tagwise.functions import round_mean_half_away
+
+    rng = random.Random(11)
+    # Made-up sums and counts, with many exact halves (counts dividing 200 * sum evenly).
+    cases = [(rng.randrange(-10**9, 10**9), rng.randrange(1, 10**6)) for _ in range(4000)]
+    cases += [(k * 5, 1000) for k in range(-500, 500)]
+
+    def exact(s, n, digits):
+        q = Fraction(s, n) * 10**digits
+        units = (abs(q.numerator) * 2 + q.denominator) // (2 * q.denominator)
+        return (-units if q < 0 else units) / 10**digits
+
+    df = spark.createDataFrame(cases, "s long, n long")
+    got = df.select("s", "n", round_mean_half_away("s", "n", 2).alias("r2"), round_mean_half_away("s", "n", 4).alias("r4")).collect()
+    for r in got:
+        assert r["r2"] == exact(r["s"], r["n"], 2) and r["r4"] == exact(r["s"], r["n"], 4)
