@@ -16,82 +16,102 @@ from tagwise.sources.csv import export_csv
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions loaded, dropped for missing fields, cleaned and tagged."""
     return corpus_ops.cleaning_funnel(inputs.questions(spark, folder), inputs.tags(spark, folder))
 
 
 def validate_raw_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every defect count of the raw questions and tags, zero included."""
     return corpus_ops.validate_raw_inputs(inputs.questions(spark, folder), inputs.tags(spark, folder))
 
 
 def question_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Status, score bucket, score band, UTC year and log score per corpus question."""
     return explore.question_labels(inputs.corpus(spark, folder))
 
 
 def ascii_safe_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles with each non-ASCII character replaced by '?'."""
     return explore.ascii_safe_titles(inputs.questions(spark, folder))
 
 
 def score_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of Score and text_length."""
     return explore.score_summary(inputs.corpus(spark, folder))
 
 
 def score_range_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative, zero, low and high score counts in one row."""
     return explore.score_range_counts(inputs.corpus(spark, folder))
 
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus questions per score bucket."""
     return explore.score_distribution(inputs.corpus(spark, folder))
 
 
 def top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 most frequent tags of the raw tag table."""
     return explore.top_tags(inputs.tags(spark, folder))
 
 
 def avg_score_by_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Question count and mean score of the 50 most used corpus tags."""
     return explore.avg_score_by_tag(inputs.corpus(spark, folder))
 
 
 def top20_tags_by_avg_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most used tags ranked by mean score."""
     return explore.top20_tags_by_avg_score(inputs.corpus(spark, folder))
 
 
 def closure_rate_by_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions, closed questions and closed share of the 50 most used tags."""
     return explore.closure_rate_by_tag(inputs.corpus(spark, folder))
 
 
 def length_score_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r of text length and score with its strength label."""
     return explore.length_score_correlation(inputs.corpus(spark, folder))
 
 
 def length_vs_score_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10,000 smallest-id (Id, text_length, Score) rows for a scatter chart."""
     return explore.length_vs_score_extract(inputs.corpus(spark, folder))
 
 
 def questions_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus questions per UTC creation year."""
     return explore.questions_per_year(inputs.corpus(spark, folder))
 
 
 def top_tags_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions per year for the five trend tags."""
     return explore.top_tags_over_time(inputs.corpus(spark, folder))
 
 
 def tag_year_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions and mean score per year for the five trend tags."""
     return explore.tag_year_scores(inputs.corpus(spark, folder))
 
 
 def closed_vs_open(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean score of closed and open questions."""
     return explore.closed_vs_open(inputs.corpus(spark, folder))
 
 
 def questions_with_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus questions listing 'python' at any position."""
     return explore.questions_with_tag(inputs.corpus(spark, folder), "python")
 
 
 def top10_class_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus questions whose first tag is one of the ten classes."""
     return explore.top10_class_rows(inputs.corpus(spark, folder))
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled questions per class before balancing."""
     return explore.class_distribution(inputs.labelled(spark, folder))
 
 

@@ -13,12 +13,14 @@ from tagwise.sources.tables import read_table
 
 
 def match_figures_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    """First identical source file of each embedded report image."""
     figures = read_table(spark, folder, "figures")
     items = figures.filter(F.col("pool") == reconcile.EMBEDDED_POOL)
     return reconcile.match_by_content(items, figures)
 
 
 def all_figure_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every identical source file of each embedded report image."""
     figures = read_table(spark, folder, "figures")
     items = figures.filter(F.col("pool") == reconcile.EMBEDDED_POOL)
     return reconcile.match_by_content(items, figures, all_matches=True)
@@ -31,6 +33,7 @@ def run_figure_reconciliation(figures: DataFrame, slots: DataFrame, out_path: st
 
 
 def figure_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Slot status and image source, written and read back."""
     out = os.path.join(work_dir(spark, "figure_reconciliation"), "reconciliation")
     return run_figure_reconciliation(read_table(spark, folder, "figures"), read_table(spark, folder, "figure_slots"), out)
 
@@ -45,6 +48,7 @@ def run_report_spelling(paragraphs: DataFrame, out_path: str) -> tuple[DataFrame
 
 
 def report_spelling_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs after the spelling rules, written and read back."""
     out = os.path.join(work_dir(spark, "report_spelling"), "paragraphs")
     stored, _total = run_report_spelling(read_table(spark, folder, "report_paragraphs"), out)
     return stored

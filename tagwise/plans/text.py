@@ -9,14 +9,17 @@ from tagwise.plans import inputs
 
 
 def label_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Class numbering by descending frequency."""
     return features.index_labels(inputs.labelled(spark, folder))
 
 
 def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased white-space tokens of each corpus text."""
     return features.tokenize(inputs.corpus(spark, folder).select("Id", "text")).select("Id", "tokens")
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens minus English stop words."""
     return features.words(inputs.corpus(spark, folder).select("Id", "text")).select("Id", "words")
 
 
@@ -27,6 +30,7 @@ def topic_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_topic_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens minus English, forum and programming stop words."""
     return topic_words(spark, folder)
 
 
@@ -35,10 +39,12 @@ def topic_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic vocabulary: 5,000 terms in at least 10 questions."""
     return topic_vocabulary(spark, folder)
 
 
 def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic-vocabulary term counts per question, in long form."""
     doc_terms = features.document_terms(topic_words(spark, folder))
     return features.count_vectors(doc_terms, features.build_vocabulary(doc_terms))
 
@@ -52,13 +58,16 @@ def regression_words(spark: SparkSession, folder: str, non_negative: bool = Fals
 
 
 def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Regression words hashed into 16,384 buckets, in long form."""
     return features.hashed_term_counts(regression_words(spark, folder))
 
 
 def regression_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed TF-IDF plus text length for non-negative scores, in long form."""
     return features.regression_features(regression_words(spark, folder, non_negative=True))
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifier TF-IDF weights of the labelled questions, in long form."""
     docs = features.words(inputs.labelled(spark, folder).select("Id", "text"))
     return features.tf_idf(docs)
