@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwise.functions.hashing import unit_hash
 from tagwise.llm.common import WordHasher, free_name
 
 #: Rows of each kind that training draws; scoring covers every document.
@@ -109,8 +110,19 @@ def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
     return QualityModel(tuple(mean.tolist()), tuple(scale.tolist()), tuple(w.tolist()))
 
 
-def train(featured: DataFrame, labels: DataFrame, id_column: str, features: str, sample: int = SAMPLE) -> QualityModel:
-    """Fit the model from documents with features and ``labels`` (id, quality).
+def _drawn(docs: DataFrame, id_column: str, text_column: str, sample: int) -> np.ndarray:
+    """Features of at most ``sample`` documents, chosen by a hash of their ids."""
+    total = docs.count()
+    # Slightly more than needed, so that few rows compete for the last places.
+    share = (1.2 * sample + 100) / max(total, 1)
+    chance = unit_hash("quality", 0, id_column)
+    some = with_features(docs.select(id_column, text_column).filter(chance < share), text_column, "features")
+    rows = some.orderBy(chance, "features").limit(sample).select("features").collect()
+    return np.array([r[0] for r in rows])
+
+
+def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, sample: int = SAMPLE) -> QualityModel:
+    """Fit the model from documents and ``labels`` (id, quality).
 
     Positives are at most ``sample`` documents labelled 1 and the unlabelled
     text is at most ``sample`` of all documents, both drawn by a hash of the
@@ -119,11 +131,10 @@ def train(featured: DataFrame, labels: DataFrame, id_column: str, features: str,
     """
     trusted = labels.filter("quality is not null").groupBy(id_column).agg(F.max("quality").alias("quality"))
     prior = trusted.agg(F.avg("quality")).first()[0]
-    drawn = lambda df: np.array([r[0] for r in df.orderBy(F.xxhash64(F.lit("quality"), id_column), features).limit(sample).select(features).collect()])
-    positive, unlabelled = drawn(featured.join(trusted.filter("quality = 1"), id_column, "left_semi")), drawn(featured)
+    positive = _drawn(docs.join(trusted.filter("quality = 1"), id_column, "left_semi"), id_column, text_column, sample)
     if not len(positive):
         return QualityModel((0.0,) * FEATURES, (1.0,) * FEATURES, (0.0,) * FEATURES)
-    return fit_non_negative(positive, unlabelled, min(max(prior, 0.01), 0.99))
+    return fit_non_negative(positive, _drawn(docs, id_column, text_column, sample), min(max(prior, 0.01), 0.99))
 
 
 def held_out(id_column: str):
@@ -137,8 +148,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     Labels of held-out documents are not used. Texts without words get the
     score of the features' zero point, bias excluded. All rows and columns stay.
     """
-    features, score = free_name(docs, "features", target)
-    narrow = with_features(docs.select(id_column, text_column), text_column, features)
-    model = train(narrow, labels.filter(~held_out(id_column)).select(id_column, "quality"), id_column, features)
-    marked = with_features(docs.withColumn(free_name(docs, "copy")[0], F.col(text_column)), free_name(docs, "copy")[0], features)
-    return marked.withColumn(score, model.score(features)).drop(features)
+    features, score, copy = free_name(docs, "features", target, "copy")
+    narrow = docs.select(id_column, text_column)
+    model = train(narrow, labels.filter(~held_out(id_column)).select(id_column, "quality"), id_column, text_column)
+    featured = with_features(docs.withColumn(copy, F.col(text_column)), copy, features)
+    return featured.withColumn(score, model.score(features)).drop(features)
