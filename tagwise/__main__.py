@@ -1,6 +1,7 @@
 """Command line for the jobs, for use with spark-submit or python -m tagwise.
 
     python -m tagwise prepare  --tables DIR --out CORPUS
+    python -m tagwise prepare-csv --questions FILES --tags FILES --out CORPUS
     python -m tagwise explore  --corpus CORPUS --tables DIR --out DIR
     python -m tagwise classify --corpus CORPUS --out DIR
     python -m tagwise regress  --corpus CORPUS --out DIR
@@ -23,10 +24,12 @@ from pyspark.sql import SparkSession
 
 from tagwise.operators.corpus import labelled_rows
 from tagwise.plans import charts, classifier, exploration, prepare, regression, reports, topics
+from tagwise.sources.csv import read_archive_csv
 from tagwise.sources.tables import read_corpus, read_table
 
 _ARGS = {
     "prepare": ("tables", "out"),
+    "prepare-csv": ("questions", "tags", "out"),
     "explore": ("corpus", "tables", "out"),
     "classify": ("corpus", "out"),
     "regress": ("corpus", "out"),
@@ -53,6 +56,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> list[str]:
     if job == "prepare":
         funnel = prepare.run_prepare_corpus(read_table(spark, args.tables, "questions"), read_table(spark, args.tables, "tags"), args.out)
         return [str(r.asDict()) for r in funnel.collect()]
+    if job == "prepare-csv":
+        funnel = prepare.run_prepare_corpus(*read_archive_csv(spark, args.questions, args.tags), args.out)
+        return [str(r.asDict()) for r in funnel.collect()]
     if job == "explore":
         listed = exploration.run_exploration_report(read_corpus(spark, args.corpus), read_table(spark, args.tables, "tags"), args.out)
         return [f"{r['table']}: {r['rows']} rows" for r in listed.collect()]

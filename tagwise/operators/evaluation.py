@@ -86,21 +86,25 @@ def classification_metrics(pred: DataFrame, actual: str = "primary_tag", predict
 def confusion_matrix(pred: DataFrame, actual: str = "primary_tag", predicted: str = "predicted_label") -> DataFrame:
     """Every (actual class that occurs, predicted class that occurs) pair with its count.
 
-    Rows are actual, columns predicted; missing cells are 0. The predicted
+    Rows are actual, columns predicted; missing cells are 0. A null label is a
+    class of its own. The predicted
     classes (bounded by the class set) are read back to the driver, and each
     actual class is expanded over them as a literal array.
     """
     cells = confusion_counts(pred, actual, predicted)
-    predicted_values = sorted(r["predicted"] for r in cells.select("predicted").distinct().collect())
+    found = [r["predicted"] for r in cells.select("predicted").distinct().collect()]
+    predicted_values = sorted(found, key=lambda v: (v is None, v))
     grid = (
         cells.select("actual")
         .distinct()
         .select("actual", F.explode(F.array(*[F.lit(v) for v in predicted_values]).cast("array<string>")).alias("predicted"))
     )
-    joined = grid.join(cells, ["actual", "predicted"], "left")
+    g, c = grid.alias("g"), cells.alias("c")
+    same = F.col("g.actual").eqNullSafe(F.col("c.actual")) & F.col("g.predicted").eqNullSafe(F.col("c.predicted"))
+    joined = g.join(c, same, "left")
     return joined.select(
-        F.col("actual").alias(actual),
-        F.col("predicted").alias(predicted),
+        F.col("g.actual").alias(actual),
+        F.col("g.predicted").alias(predicted),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
     )
 

@@ -204,28 +204,14 @@ def tf_idf(
 
 
 def sparse_entries(vector: Column | str) -> Column:
-    """Non-zero entries of an ML vector as structs (index, value), opened JVM-side.
+    """Non-zero entries of an ML vector as structs (index, value).
 
-    The vector's string form, ``(size,[indices],[values])`` for a sparse and
-    ``[values]`` for a dense vector, is split into typed arrays; a dense
-    vector yields all positions and zeros are filtered out.
+    Reads the vector's own indices and values; a dense vector has values
+    only, whose positions are the indices.
     """
-    s = (F.col(vector) if isinstance(vector, str) else vector).cast("string")
-    sparse = s.startswith("(")
-    idx_text = F.regexp_extract(s, r"^\(\d+,\[([^\]]*)\]", 1)
-    val_text = F.when(sparse, F.regexp_extract(s, r"\],\[([^\]]*)\]\)$", 1)).otherwise(
-        F.regexp_extract(s, r"^\[([^\]]*)\]$", 1)
-    )
-    values = F.when(val_text == "", F.array().cast("array<double>")).otherwise(
-        F.transform(F.split(val_text, ","), lambda x: x.cast("double"))
-    )
-    indices = F.when(
-        sparse,
-        F.when(idx_text == "", F.array().cast("array<int>")).otherwise(
-            F.transform(F.split(idx_text, ","), lambda x: x.cast("int"))
-        ),
-    ).otherwise(F.sequence(F.lit(0), F.size(values) - 1).cast("array<int>"))
-    pairs = F.arrays_zip(indices.alias("index"), values.alias("value"))
+    v = F.unwrap_udt(F.col(vector) if isinstance(vector, str) else vector)
+    positions = F.transform(v["values"], lambda _, i: i)
+    pairs = F.arrays_zip(F.coalesce(v["indices"], positions).alias("index"), v["values"].alias("value"))
     return F.filter(pairs, lambda p: p["value"] != 0.0)
 
 

@@ -48,7 +48,7 @@ def top_k_by_count(df: DataFrame, count_col: str, k: int, order: OrderSpec) -> D
 
 
 def smallest_by_key(df: DataFrame, key: str, n: int, bins: int = 1024, rounds: int = 2) -> DataFrame:
-    """Exactly the ``n`` rows with the smallest numeric ``key`` (nulls left out).
+    """Exactly the ``n`` rows with the smallest integer ``key`` (nulls left out).
 
     Instead of a top-n that merges ``n`` rows per partition in one task, a few
     passes over the key alone narrow a threshold: each pass counts keys in
@@ -61,22 +61,20 @@ def smallest_by_key(df: DataFrame, key: str, n: int, bins: int = 1024, rounds: i
     stats = keyed.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
     if stats["n"] <= n:
         return top_k(keyed, [key], n)
-    lo, hi, below = float(stats["lo"]), float(stats["hi"]), 0
+    # Decimals hold the distance between any two longs.
+    lo, hi, below, distance = int(stats["lo"]), int(stats["hi"]), 0, F.col(key).cast("decimal(20,0)")
     for _ in range(rounds):
-        width = (hi - lo) / bins
-        if width <= 0:
-            break
-        b = F.least(F.floor((F.col(key).cast("double") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
-        in_range = keyed.filter((F.col(key) >= F.lit(lo)) & (F.col(key) <= F.lit(hi)))
-        hist = {r["b"]: r["c"] for r in in_range.groupBy(b.cast("long").alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()}
-        cum = below
-        for j in range(bins):
-            c = hist.get(j, 0)
-            if cum + c >= n:
-                lo, hi = lo + j * width, (hi if j == bins - 1 else lo + (j + 1) * width)
-                below = cum
+        width = -(-(hi - lo + 1) // bins)
+        in_range = keyed.filter(F.col(key).between(lo, hi))
+        bucket = F.floor((distance - F.lit(lo)) / F.lit(width)).cast("long") if width > 1 else (distance - F.lit(lo)).cast("long")
+        counts = in_range.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
+        for b, c in sorted((r["b"], r["c"]) for r in counts):
+            if below + c >= n:
+                lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
                 break
-            cum += c
+            below += c
+        if width == 1:
+            break
     return top_k(keyed.filter(F.col(key) <= F.lit(hi)), [key], n)
 
 

@@ -19,8 +19,11 @@ QUANTILE_PROBS = (0.5, 0.9, 0.99)
 
 
 def approx_distinct_tags_per_year(corpus: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tags per UTC creation year (HyperLogLog++, relative error ``rsd``)."""
-    facts = corpus.select(creation_year("CreationDate").alias("year"), F.explode("tag_list").alias("tag"))
+    """Estimated distinct tags per UTC creation year (HyperLogLog++, relative error ``rsd``).
+
+    A year whose questions have no tags has zero.
+    """
+    facts = corpus.select(creation_year("CreationDate").alias("year"), F.explode_outer("tag_list").alias("tag"))
     return facts.groupBy("year").agg(F.approx_count_distinct("tag", rsd).cast("long").alias("distinct_tags"))
 
 

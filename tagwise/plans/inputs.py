@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagwise.operators.corpus import build_corpus, labelled_rows
+from tagwise.sources.schemas import QUESTIONS_SCHEMA, TAGS_SCHEMA
 from tagwise.sources.tables import read_table
 
 
 def questions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "questions")
+    return read_table(spark, folder, "questions", QUESTIONS_SCHEMA)
 
 
 def tags(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tags")
+    return read_table(spark, folder, "tags", TAGS_SCHEMA)
 
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,12 +39,16 @@ def figure_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_report_spelling(paragraphs: DataFrame, out_path: str) -> tuple[DataFrame, int]:
-    """Write corrected paragraphs as Parquet and return them with the total number of fixes."""
+    """Write corrected paragraphs as Parquet and return them with the total number of fixes.
+
+    The total also goes to a table of one row in ``<out_path>_total``.
+    """
     fixed = reconcile.normalize_spelling(paragraphs.select("para_id", "document", "para_no", "text"))
     fixed.select("para_id", "document", "para_no", "text", "fixes").write.mode("overwrite").parquet(out_path)
     stored = paragraphs.sparkSession.read.parquet(out_path)
-    total = stored.agg(F.coalesce(F.sum("fixes"), F.lit(0))).collect()[0][0]
-    return stored, int(total)
+    totals = stored.agg(F.coalesce(F.sum("fixes"), F.lit(0)).cast("long").alias("fixes"))
+    totals.write.mode("overwrite").parquet(f"{out_path}_total")
+    return stored, paragraphs.sparkSession.read.parquet(f"{out_path}_total").first()["fixes"]
 
 
 def report_spelling_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,22 +23,25 @@ def streaming_corpus_ingest(spark: SparkSession, folder: str) -> DataFrame:
     table = "grouped_tags_" + os.path.basename(base).replace("-", "_")
     grouped = ingest.store_grouped_tags(spark, inputs.tags(spark, folder), os.path.join(base, "grouped_tags"), table)
     sink = os.path.join(base, "corpus")
-    q = ingest.start_corpus_ingest(spark, table_stream_source(folder, "questions"), grouped, sink, os.path.join(base, "checkpoint"))
-    q.awaitTermination()
+    with ingest.rocksdb_state(spark):
+        q = ingest.start_corpus_ingest(spark, table_stream_source(folder, "questions"), grouped, sink, os.path.join(base, "checkpoint"))
+        q.awaitTermination()
     return spark.read.parquet(sink).select(*CORPUS_COLUMNS)
 
 
 def streaming_questions_per_year(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "questions_per_year_stream")
     out = os.path.join(base, "counts")
-    q = ingest.start_questions_per_year(spark, table_stream_source(folder, "questions"), out, os.path.join(base, "checkpoint"))
-    q.awaitTermination()
+    with ingest.rocksdb_state(spark):
+        q = ingest.start_questions_per_year(spark, table_stream_source(folder, "questions"), out, os.path.join(base, "checkpoint"))
+        q.awaitTermination()
     return spark.read.parquet(out).select("year", "count")
 
 
 def streaming_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "tag_counts_stream")
     out = os.path.join(base, "counts")
-    q = ingest.start_tag_counts(spark, table_stream_source(folder, "tags"), out, os.path.join(base, "checkpoint"))
-    q.awaitTermination()
+    with ingest.rocksdb_state(spark):
+        q = ingest.start_tag_counts(spark, table_stream_source(folder, "tags"), out, os.path.join(base, "checkpoint"))
+        q.awaitTermination()
     return spark.read.parquet(out).select("Tag", "count")

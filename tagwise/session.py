@@ -2,7 +2,7 @@
 
 On a cluster the session names a shared folder in ``spark.checkpoint.dir``;
 every executor and a restarted driver can reach it. Only a local-mode session
-without that setting gets a fresh private folder, as tests do.
+without that setting gets a fresh private folder.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for ``Dataset.checkpoint``.
 
     Raises on a cluster session without ``spark.checkpoint.dir``; a local
-    session without it gets a new private folder, recorded in the session.
+    session without it gets a new private folder, which its context remembers.
     """
     sc = spark.sparkContext
     base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
@@ -28,7 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="tagwise-")
-        spark.conf.set(CHECKPOINT_CONF, base)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base

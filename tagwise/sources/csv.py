@@ -9,8 +9,10 @@ words such as ``null``, ``nan`` or ``NA`` stay strings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagwise.operators.corpus import cast_columns
 from tagwise.sources.schemas import QUESTIONS_SCHEMA, TAGS_SCHEMA
 
 # Options shared by every reader and writer here: RFC 4180 quoting (a quote
@@ -52,6 +54,20 @@ def read_tags_csv(spark: SparkSession, path: str, schema: T.StructType | None =
     return spark.read.options(**_READ).option("multiLine", "false").schema(schema or TAGS_SCHEMA).csv(path)
 
 
+def read_archive_csv(spark: SparkSession, questions_path: str, tags_path: str, encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+    """Questions and tags of a raw archive export, ready for corpus preparation.
+
+    Scores are read as text and cast, so a score that is no number becomes
+    null. Raw tag files have no positions; the order of the lines stands for
+    them, so repeated tags and the author's order survive later shuffles.
+    """
+    text_score = T.StructType([T.StructField(f.name, T.StringType() if f.name == "Score" else f.dataType) for f in QUESTIONS_SCHEMA])
+    reader = spark.read.options(**_READ).option("encoding", encoding)
+    questions = cast_columns(reader.option("multiLine", "true").schema(text_score).csv(questions_path), {"Score": "int"})
+    tags = reader.option("multiLine", "false").schema("Id long, Tag string").csv(tags_path)
+    return questions, tags.select("Id", F.monotonically_increasing_id().alias("Pos"), "Tag")
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a result as a CSV folder with a header, replacing earlier output.
 

@@ -12,6 +12,9 @@ provider for large archives).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +36,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; the session's setting is restored after."""
+    before = spark.conf.get(STATE_PROVIDER_CONF, None)
+    use_rocksdb_state(spark)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER_CONF, before) if before else spark.conf.unset(STATE_PROVIDER_CONF)
+
+
 def _read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
