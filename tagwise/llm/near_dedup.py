@@ -7,9 +7,11 @@ at a coordinate is kept. Two documents agree at a coordinate with a
 probability equal to their weighted Jaccard similarity. Only the earliest
 darts matter, so a long document looks at each of its words once.
 
-Bands of coordinates bring similar documents together. In each band, members
-are compared with one centre, never with all others, and the exact similarity
-decides. Linked documents form a group.
+Bands of coordinates bring similar documents together. Members of a band are
+compared with one centre, never with all others, and the exact similarity
+decides. Runs of two and three bands, which only closer relatives share, have
+centres of their own, so that variants far from the main centre still find
+their nearest kin. Linked documents form a group.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from tagwise.llm.common import NO_ID, WordHasher, free_name, id_key, mixed, stor
 
 #: With these, two documents of similarity 0.8 meet in at least one band with probability 0.9999.
 BANDS, ROWS = 24, 5
+#: Longest run of bands with a centre of its own.
+RUNS = 3
 WORDS = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -69,7 +73,7 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
 
 
 def band_keys(docs: DataFrame) -> DataFrame:
-    """Rows (t, b): for each text hash, the key of each of its bands; texts without words have none."""
+    """Rows (t, b): for each text hash, the keys of its bands and runs of bands; texts without words have none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -82,7 +86,11 @@ def band_keys(docs: DataFrame) -> DataFrame:
                     continue
                 darts = signatures([sets[i] for i in some], BANDS * ROWS).reshape(-1, BANDS, ROWS)
                 keys = reduce(lambda h, r: mixed(h * _STEP + darts[:, :, r]), range(ROWS), np.broadcast_to(np.arange(BANDS, dtype=np.uint64), darts.shape[:2]))
-                t = np.repeat(batch.column("t").to_numpy()[some], BANDS)
+                runs = [keys]
+                for i in range(1, RUNS):
+                    runs.append(mixed(runs[-1] * _STEP + np.roll(keys, -i, axis=1)))
+                keys = np.concatenate(runs, axis=1)
+                t = np.repeat(batch.column("t").to_numpy()[some], keys.shape[1])
                 yield pa.RecordBatch.from_arrays([pa.array(t), pa.array(keys.ravel().view(np.int64))], ["t", "b"])
 
     return docs.mapInArrow(run, "t long, b long")
@@ -126,24 +134,19 @@ def _alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def links(docs: DataFrame, threshold: float) -> DataFrame:
     """Pairs (t, c) of linked texts among rows (k, t, text).
 
-    In every band key with several texts, the text with most company over all
-    its bands is the centre, as a text that others derive from would be. Texts
-    that turn out to differ from their centre choose a new centre among
-    themselves, until none are left.
+    Under every key that several texts share, the text with most company over
+    all its keys is the centre, as a text that others derive from would be.
     """
-    keys = stored(band_keys(docs).dropDuplicates(["b", "t"]), "near-bands")
+    keys = band_keys(docs).dropDuplicates(["b", "t"])
+    keys = stored(keys, "near-bands")
     sizes = keys.groupBy("b").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(keys.join(sizes, "b"), "near-members")
-    texts = stored(_unit_rows(docs.join(members.select("t").distinct(), "t", "left_semi").select("t", "text")).dropDuplicates(["t"]), "near-units")
-    company = stored(members.groupBy("t").agg(F.sum("n").alias("company")), "near-company")
-    members, found = members.select("b", "t"), docs.sparkSession.createDataFrame([], "t long, c long")
-    while not members.isEmpty():
-        centres = members.join(company, "t").groupBy("b").agg(F.max(F.struct("company", "t")).alias("m"), F.count("*").alias("n")).filter("n > 1").select("b", F.col("m.t").alias("c"))
-        chosen = members.join(centres, "b").filter("t <> c")
-        judged = stored(_alike(chosen.select("t", "c").distinct(), texts, threshold), "near-judged")
-        found = found.union(judged.filter("linked").select("t", "c"))
-        members = stored(chosen.join(judged.filter("not linked"), ["t", "c"]).select("b", "t"), "near-members")
-    return found
+    company = members.groupBy("t").agg(F.sum("n").alias("company"))
+    centres = members.join(company, "t").groupBy("b").agg(F.max(F.struct("company", "t"))["t"].alias("c"))
+    pairs = stored(members.join(centres, "b").filter("t <> c").select("t", "c").distinct(), "near-pairs")
+    wanted = pairs.select("t").union(pairs.select("c")).distinct()
+    texts = stored(_unit_rows(docs.select("t", "text").join(wanted, "t", "left_semi")).dropDuplicates(["t"]), "near-units")
+    return stored(_alike(pairs, texts, threshold).filter("linked").select("t", "c"), "near-links")
 
 
 def components(edges: DataFrame) -> DataFrame:
