@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.common import WordHasher, free_name, id_key, window_hashes
+from tagwise.llm.common import NO_ID, WordHasher, free_name, id_key, window_hashes
 
 
 def _anchors(words: np.ndarray, short: int, long: int) -> np.ndarray:
@@ -64,11 +64,17 @@ def _hash_rows(docs: DataFrame, hashes) -> DataFrame:
     return docs.mapInArrow(run, "k long, h long")
 
 
-def _shared(rows: DataFrame, later_only: bool) -> DataFrame:
-    """For each document, the list ``found`` of its hashes that another document (an earlier one) has too."""
+def _shared(rows: DataFrame) -> DataFrame:
+    """For each document, the lists of its hashes that others have too: ``found``, and ``later`` without those it has first."""
     ends = rows.groupBy("h").agg(F.min("k").alias("first"), F.max("k").alias("last")).filter("first < last")
     both = rows.join(ends.select("h", "first"), "h")
-    return (both.filter("k > first") if later_only else both).groupBy("k").agg(F.collect_list("h").alias("found"))
+    return both.groupBy("k").agg(F.collect_list("h").alias("found"), F.collect_list(F.when(F.col("k") > F.col("first"), F.col("h"))).alias("later"))
+
+
+def _repeated(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """For each document, the list ``found`` of its hashes in ``repeats`` that an earlier document has among ``rows``."""
+    first = rows.groupBy("h").agg(F.min("k").alias("first"))
+    return repeats.join(first, "h").filter("k > first").groupBy("k").agg(F.collect_list("h").alias("found"))
 
 
 def levels(length: int, shortest: int = 5) -> list[int]:
@@ -94,20 +100,27 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     def first_level(words, _):
         return _anchors(words, steps[0], length)
 
-    found = _shared(_hash_rows(texts, first_level), later_only=False) if len(steps) > 1 else None
+    if len(steps) == 1:
+        rows = _hash_rows(texts, lambda words, _: window_hashes(words, length))
+        return _without(docs, _repeated(rows, rows), id_column, text_column, length)
+    found = _shared(_hash_rows(texts, first_level))
     for i, size in enumerate(steps[1:], 1):
 
         def longer(words, known, below=steps[i - 1], size=size, start=i == 1):
-            """Windows of this level whose part at the level below repeats."""
+            """Windows of this level whose parts at the level below are known."""
             if start:
                 return _covered_anchors(words, known, below, size, length)
             lower = _member(window_hashes(words, below), known)
             hashes = window_hashes(words, size)
             return hashes[lower[: len(hashes)] & lower[size - below : size - below + len(hashes)]]
 
-        found = _shared(_hash_rows(texts.join(found, "k"), longer), later_only=size == length)
-    if found is None:
-        found = _shared(_hash_rows(texts, lambda words, _: window_hashes(words, length)), later_only=True)
+        near = texts.join(found, "k")
+        rows = _hash_rows(near.select("k", "text", "found"), longer)
+        if size == length:
+            # A window can only repeat an earlier document where its parts do.
+            found = _repeated(rows, _hash_rows(near.select("k", "text", F.col("later").alias("found")), longer))
+        else:
+            found = _shared(rows)
     return _without(docs, found, id_column, text_column, length)
 
 
@@ -122,7 +135,11 @@ def _covered_anchors(words: np.ndarray, known: np.ndarray, short: int, size: int
 
 def _without(docs: DataFrame, found: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
     k, hashes, n_words, n_removed = free_name(docs, "k", "found", "n_words", "n_removed")
-    joined = docs.withColumn(k, id_key(id_column)).join(found.withColumnsRenamed({"k": k, "found": hashes}), k, "left").drop(k)
+    # The id travels as the key alone, so the texts are shuffled once for all levels if nothing else comes along.
+    others = [c for c in docs.columns if c not in (id_column, text_column)]
+    keyed = docs.select(id_key(id_column).alias(k), F.col(text_column).cast("string").alias(text_column), *others)
+    joined = keyed.join(found.withColumnsRenamed({"k": k, "found": hashes}), k, "left")
+    joined = joined.withColumn(id_column, F.when(F.col(k) != NO_ID, F.col(k)).cast(docs.schema[id_column].dataType)).drop(k)
     schema = docs.withColumn(text_column, F.col(text_column).cast("string")).schema.add(n_words, "long").add(n_removed, "long")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
