@@ -4,7 +4,7 @@ A record frames one document::
 
     length   8 bytes   bytes of the payload, little-endian
     check    4 bytes   masked CRC-32 of the length
-    payload            document id (8 bytes, signed), then token ids (4 bytes each)
+    payload            document id (8 bytes, signed), bytes per token id (1 byte: 2 or 4), token ids
     check    4 bytes   masked CRC-32 of the payload
     end      1 byte    a line feed
 
@@ -42,6 +42,19 @@ def masked_crc(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+def packed(k: int, ids: bytes) -> bytes:
+    """Payload of a document; ids come as 4 bytes each and take 2 where all of them fit."""
+    tokens = np.frombuffer(ids, "<u4")
+    width = 2 if not len(tokens) or tokens.max() < 1 << 16 else 4
+    return struct.pack("<qB", k, width) + tokens.astype(f"<u{width}").tobytes()
+
+
+def unpacked(payload: bytes) -> tuple[int, np.ndarray]:
+    """Document id and token ids of a payload."""
+    k, width = struct.unpack_from("<qB", payload)
+    return k, np.frombuffer(payload, f"<u{width}", offset=9).astype("<u4")
+
+
 def frame(payload: bytes) -> bytes:
     """One record without its end byte."""
     length = struct.pack("<Q", len(payload))
@@ -108,7 +121,7 @@ def write_records(
         encoder = library_encoder(definition())
         for batch in batches:
             ids = batch.column("k").to_pylist()
-            rows = [frame(struct.pack("<q", k) + encoder.encode(t or "") + end) for k, t in zip(ids, batch.column("t").to_pylist())]
+            rows = [frame(packed(k, encoder.encode(t or "") + end)) for k, t in zip(ids, batch.column("t").to_pylist())]
             for at in range(0, len(rows), 256):
                 yield pa.RecordBatch.from_arrays([pa.array(rows[at : at + 256], pa.binary())], ["value"])
 
@@ -130,8 +143,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             for name, data in zip(batch.column("path").to_pylist(), batch.column("content")):
                 rows, held = [], 0
                 for at, payload in frames(data.as_py()):
-                    k = struct.unpack_from("<q", payload)[0]
-                    rows.append((os.path.basename(name), at, len(payload) + 17, None if k == NO_ID else k, payload[8:]))
+                    k, ids = unpacked(payload)
+                    rows.append((os.path.basename(name), at, len(payload) + 17, None if k == NO_ID else k, ids.tobytes()))
                     held += len(payload)
                     if held > 1 << 22:
                         yield _record_batch(rows)
@@ -177,4 +190,4 @@ def read_at(file, offset: int, length: int) -> tuple[int, np.ndarray]:
     """Document id and token ids of one record of an open file, found through the index."""
     file.seek(offset)
     [(_, payload)] = frames(file.read(length))
-    return struct.unpack_from("<q", payload)[0], np.frombuffer(payload, "<u4", offset=8)
+    return unpacked(payload)
