@@ -52,9 +52,9 @@ def text_features(data: bytes, hasher: WordHasher) -> np.ndarray:
     return out
 
 
-def with_features(docs: DataFrame, text_column: str, target: str) -> DataFrame:
-    """Replace the text by its features; a null text counts as empty."""
-    keep = [c for c in docs.columns if c != text_column]
+def with_features(docs: DataFrame, text_column: str, target: str, keep_text: bool = False) -> DataFrame:
+    """Add the features of the text, in its place unless ``keep_text``; a null text counts as empty."""
+    keep = [c for c in docs.columns if keep_text or c != text_column]
     schema = docs.select(*keep, F.array(F.lit(0.0)).alias(target)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +110,20 @@ def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
     return QualityModel(tuple(mean.tolist()), tuple(scale.tolist()), tuple(w.tolist()))
 
 
-def _drawn(docs: DataFrame, id_column: str, text_column: str, sample: int) -> np.ndarray:
-    """Features of at most ``sample`` documents, chosen by a hash of their ids."""
-    total = docs.count()
+def _drawn(docs: DataFrame, id_column: str, text_column: str, sample: int, among: DataFrame | None = None) -> np.ndarray:
+    """Features of at most ``sample`` documents, chosen by a hash of their ids, which ``among`` may narrow down."""
+    ids = docs.select(id_column)
+    if among is not None:
+        ids = ids.join(among, id_column, "left_semi")
+    total = ids.count()
     # Slightly more than needed, so that few rows compete for the last places.
     share = (1.2 * sample + 100) / max(total, 1)
     chance = unit_hash("quality", 0, id_column)
-    some = with_features(docs.select(id_column, text_column).filter(chance < share), text_column, "features")
+    some = docs.select(id_column, text_column).filter(chance < share)
+    if among is not None:
+        # Hardly more ids than the sample takes, so the texts need no shuffle.
+        some = some.join(F.broadcast(ids.filter(chance < share).distinct()), id_column, "left_semi")
+    some = with_features(some, text_column, "features")
     rows = some.orderBy(chance, "features").limit(sample).select("features").collect()
     return np.array([r[0] for r in rows])
 
@@ -131,7 +138,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
     """
     trusted = labels.filter("quality is not null").groupBy(id_column).agg(F.max("quality").alias("quality"))
     prior = trusted.agg(F.avg("quality")).first()[0]
-    positive = _drawn(docs.join(trusted.filter("quality = 1"), id_column, "left_semi"), id_column, text_column, sample)
+    positive = _drawn(docs, id_column, text_column, sample, trusted.filter("quality = 1"))
     if not len(positive):
         return QualityModel((0.0,) * FEATURES, (1.0,) * FEATURES, (0.0,) * FEATURES)
     return fit_non_negative(positive, _drawn(docs, id_column, text_column, sample), min(max(prior, 0.01), 0.99))
@@ -148,8 +155,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     Labels of held-out documents are not used. Texts without words get the
     score of the features' zero point, bias excluded. All rows and columns stay.
     """
-    features, score, copy = free_name(docs, "features", target, "copy")
+    features, score = free_name(docs, "features", target)
     narrow = docs.select(id_column, text_column)
     model = train(narrow, labels.filter(~held_out(id_column)).select(id_column, "quality"), id_column, text_column)
-    featured = with_features(docs.withColumn(copy, F.col(text_column)), copy, features)
+    featured = with_features(docs, text_column, features, keep_text=True)
     return featured.withColumn(score, model.score(features)).drop(features)
