@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 #: How byte-level tokenizers cut a text before merging: contractions, words, numbers, marks, white space.
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: White space that is more than one space between two words.
-_LOOSE = regex.compile(r"\s\s|^\s|\s$")
+#: A space beside other white space; without any, every space starts a new piece.
+_LOOSE = regex.compile(r" \s|\s ")
+_SINGLE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 
 
 def byte_letters() -> dict[str, int]:
@@ -35,14 +36,16 @@ def tokenizer_file(spark: SparkSession, path: str) -> Callable[[], str]:
 
 
 class Remembered(dict):
-    """Results of a function by argument, made when first asked for."""
+    """Results of a function by argument, made when first asked for; those of long arguments are not kept."""
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str], bytes], longest: int = 200):
         super().__init__()
-        self._make = make
+        self._make, self._longest = make, longest
 
     def __missing__(self, key: str) -> bytes:
-        self[key] = made = self._make(key)
+        made = self._make(key)
+        if len(key) <= self._longest:
+            self[key] = made
         return made
 
 
@@ -71,9 +74,9 @@ class WordwiseEncoder:
                 known.clear()
         if self._special and self._special.search(text):
             return self._whole(text)
-        if not text or _LOOSE.search(text) or len(text) > 2_000_000:
+        if len(text) > 2_000_000:
             return self.plain(text)
-        first, *rest = text.split(" ")
+        first, *rest = _SINGLE_SPACE.split(text) if _LOOSE.search(text) else text.split(" ")
         return self.plain(first) + b"".join(map(self._pieces.__getitem__, rest))
 
 
