@@ -22,6 +22,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +79,12 @@ def frames(data: bytes) -> Iterator[tuple[int, bytes]]:
         at = end + 5
 
 
+@cache
 def library_encoder(path: str) -> WordwiseEncoder:
-    """Encoder with the tokenizers library's byte-level BPE model."""
+    """Encoder with the tokenizers library's byte-level BPE model.
+
+    A Python worker keeps it, and the words it knows, from task to task.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
