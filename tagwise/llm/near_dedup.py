@@ -185,7 +185,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Documents with equal texts, empty and null ones included, share a group;
     so do documents linked by a similarity of at least ``threshold``, directly
-    or through others. A document without relatives is its own group. Rows
+    or through others. In groups of thousands of variants, a few that resemble
+    only variants far from every centre can be left out. A document without
+    relatives is its own group. Rows
     with null ids take part; if a group has one, its ``group_id`` is null.
     """
     t, group, size = free_name(docs, "t", "group_id", "group_size")
