@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagwise.functions.labels import SCORE_BAND_ORDER, round_mean_half_away, score_band
 from tagwise.operators.corpus import CLASS_TAGS
-from tagwise.operators.ranking import ordinal_position
+from tagwise.operators.ranking import ordinal_sort
 
 METRIC_NAMES = ("Accuracy", "F1 Score", "Precision", "Recall")
 REGRESSION_METRIC_NAMES = ("RMSE (log scale)", "R2 Score", "MAE (log scale)", "RMSE (original scale)")
@@ -209,7 +209,7 @@ def regression_bucket_analysis(pred: DataFrame, actual: str = "actual_score", re
         round_mean_half_away("_sa", "count", 4).alias("avg_actual"),
         F.round("_ap", 4).alias("avg_predicted"),
     )
-    return out.orderBy(ordinal_position("score_bucket", SCORE_BAND_ORDER))
+    return ordinal_sort(out, "score_bucket", SCORE_BAND_ORDER)
 
 
 def prediction_range(pred: DataFrame, label: str = "log_score", prediction: str = "prediction") -> DataFrame:

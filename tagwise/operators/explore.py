@@ -31,6 +31,7 @@ from tagwise.operators.corpus import (
     CLEAN_CORPUS_SQL,
     dedupe_questions,
     dedupe_tags,
+    filter_has_tag,
     labelled_rows,
     tag_facts,
 )
@@ -223,7 +224,7 @@ def closed_vs_open(corpus: DataFrame) -> DataFrame:
 
 def questions_with_tag(corpus: DataFrame, tag: str = "python") -> DataFrame:
     """Questions listing exactly ``tag`` (case-sensitive, untrimmed) at any position."""
-    return corpus.filter(F.array_contains("tag_list", tag)).select(
+    return filter_has_tag(corpus, tag).select(
         "Id", "Score", creation_year("CreationDate").alias("year")
     )
 

@@ -73,6 +73,15 @@ def match_by_content(
     return joined.select("name", F.col("_best.match_pool").alias("match_pool"), F.col("_best.match_name").alias("match_name"))
 
 
+def _content_status(expected: str, actual: str) -> Column:
+    """MISSING without actual bytes, OK when they equal the expected ones, else MISMATCH."""
+    return (
+        F.when(F.col(actual).isNull(), F.lit("MISSING"))
+        .when(F.col(actual) == F.col(expected), F.lit("OK"))
+        .otherwise(F.lit("MISMATCH"))
+    )
+
+
 def verify_content(expected: DataFrame, actual: DataFrame, key: str = "name") -> DataFrame:
     """Per expected key: 'OK' when the actual bytes equal the expected ones, 'MISMATCH'
     when they differ, 'MISSING' when no actual row has the key.
@@ -82,12 +91,7 @@ def verify_content(expected: DataFrame, actual: DataFrame, key: str = "name") ->
     exp = expected.select(key, F.col("content").alias("_exp"))
     act = actual.select(key, F.col("content").alias("_act"))
     joined = exp.join(act, key, "left")
-    status = (
-        F.when(F.col("_act").isNull(), F.lit("MISSING"))
-        .when(F.col("_act") == F.col("_exp"), F.lit("OK"))
-        .otherwise(F.lit("MISMATCH"))
-    )
-    return joined.select(key, status.alias("status"))
+    return joined.select(key, _content_status("_exp", "_act").alias("status"))
 
 
 def reconcile_slots(figures: DataFrame, slots: DataFrame, order: Sequence[str] = SOURCE_POOLS) -> DataFrame:
@@ -112,15 +116,10 @@ def reconcile_slots(figures: DataFrame, slots: DataFrame, order: Sequence[str] =
         .join(expected, ["expected_pool", "expected_name"], "left")
         .join(sources, "slot", "left")
     )
-    status = (
-        F.when(F.col("_emb").isNull(), F.lit("MISSING"))
-        .when(F.col("_exp").isNotNull() & (F.col("_emb") == F.col("_exp")), F.lit("OK"))
-        .otherwise(F.lit("MISMATCH"))
-    )
     return joined.select(
         "slot",
         "label",
-        status.alias("status"),
+        _content_status("_exp", "_emb").alias("status"),
         F.when(F.col("_emb").isNotNull(), F.col("match_pool")).alias("source_pool"),
         F.when(F.col("_emb").isNotNull(), F.col("match_name")).alias("source_name"),
     )

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagwise.operators import sampling
+from tagwise.operators.corpus import filter_score
 from tagwise.plans import inputs
 
 
@@ -22,7 +22,7 @@ def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def capped_sample(spark: SparkSession, folder: str) -> DataFrame:
     """At most 100,000 corpus questions with non-negative score."""
-    eligible = inputs.corpus(spark, folder).select("Id", "Score").filter(F.col("Score") >= 0)
+    eligible = filter_score(inputs.corpus(spark, folder).select("Id", "Score"), lo=0)
     return sampling.capped_sample(eligible)
 
 

@@ -1,11 +1,18 @@
-"""Text-feature queries over the clean corpus."""
+"""Text-feature queries over the clean corpus.
+
+Vocabularies and inverse document frequencies need all documents before the
+first can be weighted. Those queries store the words of every document once,
+so the corpus is built and tokenised a single time.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagwise.operators import features
+from tagwise.operators.corpus import filter_score
 from tagwise.plans import inputs
+from tagwise.session import reliable
 
 
 def label_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +52,7 @@ def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Topic-vocabulary term counts per question, in long form."""
-    doc_terms = features.document_terms(topic_words(spark, folder))
+    doc_terms = features.document_terms(reliable(topic_words(spark, folder)))
     return features.count_vectors(doc_terms, features.build_vocabulary(doc_terms))
 
 
@@ -53,7 +60,7 @@ def regression_words(spark: SparkSession, folder: str, non_negative: bool = Fals
     """(Id, text_length, words) with English and forum stop words removed."""
     docs = inputs.corpus(spark, folder).select("Id", "Score", "text", "text_length")
     if non_negative:
-        docs = docs.filter("Score >= 0")
+        docs = filter_score(docs, lo=0)
     return features.words(docs, features.FORUM_STOP_WORDS).select("Id", "text_length", "words")
 
 
@@ -64,10 +71,10 @@ def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def regression_features(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed TF-IDF plus text length for non-negative scores, in long form."""
-    return features.regression_features(regression_words(spark, folder, non_negative=True))
+    return features.regression_features(reliable(regression_words(spark, folder, non_negative=True)))
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Classifier TF-IDF weights of the labelled questions, in long form."""
-    docs = features.words(inputs.labelled(spark, folder).select("Id", "text"))
-    return features.tf_idf(docs)
+    docs = features.words(inputs.labelled(spark, folder).select("Id", "text")).select("Id", "words")
+    return features.tf_idf(reliable(docs))
