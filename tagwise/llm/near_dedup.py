@@ -8,10 +8,14 @@ probability equal to their weighted Jaccard similarity. Only the earliest
 darts matter, so a long document looks at each of its words once.
 
 Bands of coordinates bring similar documents together. Members of a band are
-compared with one centre, never with all others, and the exact similarity
-decides. Runs of two and three bands, which only closer relatives share, have
-centres of their own, so that variants far from the main centre still find
-their nearest kin. Linked documents form a group.
+first compared with one centre, and the exact similarity decides. Runs of two
+and three bands, which only closer relatives share, have centres of their own.
+Linked documents form a group.
+
+Where members of a band are still in different groups, a second search finds
+every link between them that the centres missed. Two similar documents have
+most of their word runs in common, so they also share one of their rarest;
+only documents that do are compared.
 """
 
 from __future__ import annotations
@@ -131,8 +135,46 @@ def _alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(left, "t").join(right, "c").select("t", "c", "u", "v").mapInArrow(run, "t long, c long, linked boolean")
 
 
+def _rare_units(texts: DataFrame, threshold: float) -> DataFrame:
+    """Rows (u, t, g, n, rest) for rows (t, g, units): the rarest units of each text that also occur in other groups.
+
+    All texts order their units alike: first those that stay within one group,
+    then the others from rare to common. ``n`` counts the units of the text and
+    ``rest`` those from ``u`` on. If the first unit that a text shares with one
+    of another group comes so late that less than ``threshold`` of the text
+    remains, the two cannot be linked, so later units are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("units")]
+                n = np.array([len(s) for s in sets])
+                columns = [np.concatenate(sets), *(np.repeat(x, n) for x in (batch.column("t").to_numpy(), batch.column("g").to_numpy(), n))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["u", "t", "g", "n"])
+
+    units = stored(texts.select("t", "g", "units").mapInArrow(run, "u long, t long, g long, n long"), "near-open-units")
+    across = units.groupBy("u").agg(F.count("*").alias("f"), F.min("g").alias("low"), F.max("g").alias("high")).filter("low < high").select("u", "f")
+    ordered = units.join(across, "u").groupBy("t", "g", "n").agg(F.sort_array(F.collect_list(F.struct("f", "u"))).alias("us"))
+    placed = ordered.select("t", "g", "n", F.size("us").alias("m"), F.posexplode("us").alias("at", "unit"))
+    return placed.select("unit.u", "t", "g", "n", (F.col("m") - F.col("at")).alias("rest")).filter(F.col("rest") >= threshold * F.col("n") - 1e-6)
+
+
+def _links_between(groups: DataFrame, members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (t, c) between texts that share a key in ``members`` but are in different ``groups``."""
+    placed = stored(members.select("b", "t").join(groups, "t", "left").withColumn("g", F.coalesce("g", "t")), "near-placed")
+    apart = placed.groupBy("b").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low < high").select("b")
+    rare = stored(_rare_units(texts.join(placed.join(apart, "b").select("t", "g").distinct(), "t"), threshold), "near-rare-units")
+    other = rare.select("u", *(F.col(c).alias("other_" + c) for c in ("t", "g", "n", "rest")))
+    # The most that the two can share, if this is the first unit that they share.
+    enough = F.least("rest", "other_rest") * (1 + threshold) >= threshold * (F.col("n") + F.col("other_n")) - 1e-6
+    pairs = rare.join(other, "u").filter((F.col("g") < F.col("other_g")) & enough).select("t", F.col("other_t").alias("c")).distinct()
+    return _alike(stored(pairs, "near-rare-pairs"), texts, threshold).filter("linked").select("t", "c")
+
+
 def links(docs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (t, c) of linked texts among rows (k, t, text).
+    """Pairs (t, c) of texts among rows (k, t, text) that connect the texts of each group.
 
     Under every key that several texts share, the text with most company over
     all its keys is the centre, as a text that others derive from would be.
@@ -146,7 +188,8 @@ def links(docs: DataFrame, threshold: float) -> DataFrame:
     pairs = stored(members.join(centres, "b").filter("t <> c").select("t", "c").distinct(), "near-pairs")
     wanted = pairs.select("t").union(pairs.select("c")).distinct()
     texts = stored(_unit_rows(docs.select("t", "text").join(wanted, "t", "left_semi")).dropDuplicates(["t"]), "near-units")
-    return stored(_alike(pairs, texts, threshold).filter("linked").select("t", "c"), "near-links")
+    groups = components(stored(_alike(pairs, texts, threshold).filter("linked").select("t", "c"), "near-links"))
+    return groups.select("t", F.col("g").alias("c")).union(stored(_links_between(groups, members, texts, threshold), "near-missed-links"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -185,9 +228,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Documents with equal texts, empty and null ones included, share a group;
     so do documents linked by a similarity of at least ``threshold``, directly
-    or through others. In groups of thousands of variants, a few that resemble
-    only variants far from every centre can be left out. A document without
-    relatives is its own group. Rows
+    or through others. A document without relatives is its own group. Rows
     with null ids take part; if a group has one, its ``group_id`` is null.
     """
     t, group, size = free_name(docs, "t", "group_id", "group_size")

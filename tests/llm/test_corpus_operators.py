@@ -136,6 +136,27 @@ def test_near_duplicates_share_a_group(docs, rows, empty):
     assert near_dedup.near_duplicate_groups(empty).count() == 0
 
 
+def test_variants_far_from_every_centre_are_linked(spark):
+    r = random.Random(8)
+    family = [[f"w{i}" for i in range(150)]]
+    for i in range(500):
+        variant = list(r.choice(family))
+        for at in r.sample(range(0, 150, 5), 3):
+            variant[at] = f"v{i}"
+        family.append(variant)
+    runs = [{tuple(v[j : j + 5]) for j in range(146)} for v in family]
+    group = list(range(len(family)))
+    for a in range(len(family)):
+        for b in range(a):
+            shared = len(runs[a] & runs[b])
+            if group[a] != group[b] and shared >= 0.8 * (292 - shared):
+                group = [group[b] if g == group[a] else g for g in group]
+    smallest = {g: group.index(g) for g in group}
+    df = spark.createDataFrame([(i, " ".join(v)) for i, v in enumerate(family)], "doc_id long, text string")
+    got = {r["doc_id"]: r["group_id"] for r in near_dedup.near_duplicate_groups(df).collect()}
+    assert got == {i: smallest[g] for i, g in enumerate(group)}
+
+
 def test_signatures_estimate_similarity():
     a, b = np.arange(1, 901, dtype=np.uint64) * np.uint64(7919), np.arange(101, 1001, dtype=np.uint64) * np.uint64(7919)
     same = (np.equal(*near_dedup.signatures([a, b], 2000))).mean()
