@@ -26,15 +26,19 @@ from tagwise.llm.common import free_name, stored
 
 #: Elements whose content is not the text of a page.
 ASIDE = frozenset(
-    "aside audio button canvas datalist dialog footer form head header iframe input label map menu nav noscript object script select style svg template textarea title video".split()
+    "aside audio button canvas datalist dialog footer head header iframe input label legend map menu nav noscript object script select style svg template textarea title video".split()
 )
-#: Words in a class, id or role that mark such content on other elements.
+#: Classes, ids and roles that mark such content on other elements; only whole names count.
 ASIDE_NAMES = frozenset(
     """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies disqus discussion footer gdpr menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
+    popup promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe widget
+    comment-form comment-list comment-respond comments-area cookie-banner cookie-notice main-navigation nav-links post-navigation related-posts
+    share-buttons site-footer site-navigation social-links""".split()
 )
-_HEADER_NAMES, _ARTICLE_NAMES = frozenset(("header", "masthead")), frozenset("article entry post story".split())
+#: Of these, the ones that often hold articles other than the page's own.
+_OTHERS = frozenset("aside comment comment-list comments comments-area discussion disqus footer nav related related-posts replies reply sidebar".split())
+_HEADER_NAMES, _ARTICLE_NAMES = frozenset(("header", "masthead", "site-header")), frozenset("article entry post story".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -53,19 +57,18 @@ SHARED = 8
 TOGETHER = 2000
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
-        return True
-    if "=" not in attributes:
-        return False
-    names = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-    return bool(names & ASIDE_NAMES or names & _HEADER_NAMES and not names & _ARTICLE_NAMES)
+def _names(attributes: str) -> set[str]:
+    return {w for found in _NAMES.findall(attributes) for w in "".join(found).lower().split()} if "=" in attributes else set()
 
 
-def blocks(html: str) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the text blocks of the article or else of the whole page."""
-    opened: list[tuple[str, bool, bool]] = []  # tag, in an aside, in an article
-    article, rest, here, inside = [], [], [], False
+def _read(html: str, wrappers: set[int]) -> tuple[list[str], list[str], set[int], set[int]]:
+    """Text blocks in and outside of articles, and the numbers of asides around an article: likely wrappers, and others.
+
+    Elements are numbered by their start tags; those in ``wrappers`` are no asides.
+    """
+    opened: list[tuple[str, tuple, bool]] = []  # tag, asides around its content, in an article
+    article, rest, here, inside, number = [], [], [], False, 0
+    likely, others = set(), set()
 
     def end_block() -> None:
         if text := " ".join("".join(here).split()):
@@ -88,13 +91,34 @@ def blocks(html: str) -> tuple[bool, list[str]]:
                 while opened.pop()[0] != tag:
                     pass
         elif tag not in _EMPTY:
+            number += 1
             if tag in ("p", "li") and opened and opened[-1][0] == tag:
                 opened.pop()
-            aside, main = opened[-1][1:] if opened else (False, False)
-            aside = aside or _is_aside(tag, part[4]) and tag not in ("html", "body")
-            opened.append((tag, aside, main or not aside and (tag in ("article", "main") or bool(_MAIN.search(part[4])))))
+            asides, main = opened[-1][1:] if opened else ((), False)
+            if tag not in ("html", "body") and number not in wrappers:
+                names = _names(part[4])
+                if tag in ASIDE or names & ASIDE_NAMES or names & _HEADER_NAMES and not names & _ARTICLE_NAMES:
+                    asides = (*asides, (number, tag in _OTHERS or bool(names & _OTHERS)))
+            if tag in ("article", "main") or _MAIN.search(part[4]):
+                if asides and not main:
+                    (others if any(o for _, o in asides) else likely).update(n for n, _ in asides)
+                main = main or not asides
+            opened.append((tag, asides, main))
         inside = bool(opened) and opened[-1][2]
     end_block()
+    return article, rest, likely, others
+
+
+def blocks(html: str) -> tuple[bool, list[str]]:
+    """Whether the page marks its article, and the text blocks of the article or else of the whole page.
+
+    If every article of the page is in an aside, or is one by its names, that
+    aside is taken to be the page's wrapper. Comments and the like count as
+    wrappers only if the page has no other text.
+    """
+    article, rest, likely, others = _read(html, set())
+    if not article and (wrappers := likely or (set() if rest else others)):
+        article, rest, _, _ = _read(html, wrappers)
     return bool(article), article or rest
 
 

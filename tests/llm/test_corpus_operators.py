@@ -259,6 +259,22 @@ def test_main_text_of_pages(spark):
     assert page_text.main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='content has-sidebar'><article>Kept</article></div>",
+        "<article class='post comments-open'>Kept</article>",
+        "<form action='/'><input name='q'><div>Kept</div></form>",
+        "<p>Home</p><form><main>Kept<div class='comments'><article>No</article></div></main></form>",
+        "<p>Home</p><div class='widget'><article class='share'>Kept</article></div>",
+        "<div class='comments'><article>Kept</article></div>",
+        "<div>Kept</div><div class='comments'><article>No</article></div>",
+    ],
+)
+def test_wrappers_of_an_article_are_no_asides(html):
+    assert page_text.blocks(html)[1] == ["Kept"]
+
+
 def test_shared_words_equal_brute_force():
     r = random.Random(2)
     pages = [[r.choice("ab") for _ in range(r.randint(0, 60))] for _ in range(6)] + [[]]
