@@ -4,10 +4,8 @@ Most pages mark their article. Its text is taken as it stands, without the
 parts that mark themselves as something else, such as menus or comments, and
 without regard to whether other pages repeat it.
 
-Pages without such marks are compared with others of their host: their words
-form one long stream, a suffix array brings equal stretches together, and
-stretches that several pages share are taken to be the site's frame and
-removed. What only one page has is its text.
+Pages without such marks are compared with all others of their host. Runs of
+words that several of them share are taken to be the site's frame and removed.
 """
 
 from __future__ import annotations
@@ -17,12 +15,11 @@ from collections.abc import Iterator
 from html import unescape
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.common import free_name, stored
+from tagwise.llm.common import WordHasher, free_name, stored, window_hashes
 
 #: Elements whose content is not the text of a page.
 ASIDE = frozenset(
@@ -51,10 +48,10 @@ _PART = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _MAIN = re.compile(r"\brole\s*=\s*[\"']?main\b|\bitemprop\s*=\s*[\"']?articleBody\b", re.I)
 
-#: Words that pages of one host must share in a row for a stretch to count as the site's frame; a power of two.
+#: Words that pages of one host must share in a row for a stretch to count as the site's frame.
 SHARED = 8
-#: Pages of a host that are compared at once.
-TOGETHER = 2000
+#: Pages that must share them; equal texts count as one page.
+MANY = 2
 
 
 def _names(attributes: str) -> set[str]:
@@ -122,40 +119,52 @@ def blocks(html: str) -> tuple[bool, list[str]]:
     return bool(article), article or rest
 
 
-def shared_words(pages: list[list[str]], shared: int = SHARED) -> list[np.ndarray]:
-    """For each page, which of its words lie in a run of ``shared`` words that another page has too.
+def _word_runs(texts: DataFrame) -> DataFrame:
+    """Rows (p, h, g, r) for rows (p, h, g, text): the hash of each different run of ``SHARED`` words of a text."""
 
-    Sorts all suffixes of the joined pages by their first ``shared`` words,
-    doubling the sorted length in each step.
-    """
-    words = np.array([w for p in pages for w in p], dtype=object)
-    page = np.repeat(np.arange(len(pages)), [len(p) for p in pages])
-    # A place of its own for each page end keeps runs within pages.
-    rank = pd.factorize(words)[0].astype(np.int64) if len(words) else np.zeros(0, np.int64)
-    size, n = 1, len(words)
-    while size < shared:
-        after = np.full(n, -1, np.int64)
-        after[: n - size] = np.where(page[: n - size] == page[size:], rank[size:], -1) if n > size else -1
-        after = np.where(after < 0, n + np.arange(n), after)
-        order = np.lexsort((after, rank))
-        changed = (np.diff(rank[order]) != 0) | (np.diff(after[order]) != 0)
-        rank[order] = np.concatenate(([0], np.cumsum(changed))) if n else rank
-        size *= 2
-    order = np.lexsort((page, rank))
-    starts = np.flatnonzero(np.diff(rank[order], prepend=-1))
-    first, last = page[order][starts], page[order][np.append(starts[1:], n) - 1] if n else page
-    common = np.repeat(first != last, np.diff(np.append(starts, n)))
-    hit = np.zeros(n + size + 1, np.int64)
-    np.add.at(hit, order[common], 1)
-    np.add.at(hit, order[common] + size, -1)
-    covered = np.cumsum(hit)[:n] > 0
-    return np.split(covered, np.cumsum([len(p) for p in pages])[:-1]) if pages else []
-
-
-def _without_frames(pages: list[str]) -> list[str]:
-    words = [p.split(" ") if p else [] for p in pages]
-    # A page that another repeats in full is a copy, not a frame.
-    return [" ".join(w for w, c in zip(ws, cs) if not c) or p for p, ws, cs in zip(pages, words, shared_words(words))]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                runs = [np.unique(window_hashes(hasher.words(t.encode())[2], SHARED)) for t in batch.column("text").to_pylist()]
+                n = [len(r) for r in runs]
+                columns = [np.repeat(batch.column(c).to_numpy(), n) for c in ("p", "h", "g")]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, np.concatenate(runs).view(np.int64))], ["p", "h", "g", "r"])
+
+    return texts.select("p", "h", "g", "text").mapInArrow(run, "p long, h long, g long, r long")
+
+
+def _without_runs(texts: DataFrame) -> DataFrame:
+    """Rows (p, text) for rows (p, text, runs), without the words that lie in one of the runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            out = []
+            for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
+                data = text.encode()
+                starts, ends, words = hasher.words(data)
+                found = np.flatnonzero(np.isin(window_hashes(words, SHARED).view(np.int64), np.array(runs, np.int64)))
+                change = np.zeros(len(words) + 1, np.int64)
+                np.add.at(change, found, 1)
+                np.add.at(change, found + SHARED, -1)
+                own = np.cumsum(change)[:-1] == 0
+                out.append(b" ".join(data[i:j] for i, j in zip(starts[own], ends[own])).decode())
+            yield pa.RecordBatch.from_arrays([batch.column("p"), pa.array(out, pa.string())], ["p", "text"])
+
+    return texts.select("p", "text", "runs").mapInArrow(run, "p long, text string")
+
+
+def _without_frames(pages: DataFrame) -> DataFrame:
+    """Rows (p, text) for rows (p, h, text), texts ``p`` of hosts ``h``: those that hold a part of their site's frame, without it."""
+    texts = stored(pages.dropDuplicates(["p"]).withColumn("g", F.col("p")), "page-unmarked")
+    runs = stored(_word_runs(texts), "page-runs")
+    hosts = texts.select("h", "g").distinct().groupBy("h").agg(F.count("*").alias("pages"))
+    holders = runs.select("h", "r", "g").distinct().groupBy("h", "r").agg(F.count("*").alias("n")).filter("n > 1")
+    frames = holders.join(hosts, "h").filter(F.col("n") >= F.least(F.lit(MANY), "pages")).select("h", "r")
+    found = runs.join(frames, ["h", "r"]).groupBy("p").agg(F.collect_list("r").alias("runs"))
+    return stored(_without_runs(texts.join(found, "p")), "page-own-text")
 
 
 def main_text(pages: DataFrame, html_column: str = "html", url_column: str = "url") -> DataFrame:
@@ -166,7 +175,7 @@ def main_text(pages: DataFrame, html_column: str = "html", url_column: str = "ur
     text. Every row gives one row; repeated pages too. Pages without a url
     count as one host.
     """
-    text, marked, host, chunk = free_name(pages, "text", "marked", "host", "chunk")
+    text, marked, p, own = free_name(pages, "text", "marked", "p", "own")
     keep = [c for c in pages.columns if c != html_column]
     schema = pages.select(*keep, F.lit("").alias(text), F.lit(True).alias(marked)).schema
 
@@ -179,14 +188,12 @@ def main_text(pages: DataFrame, html_column: str = "html", url_column: str = "ur
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *new], names=schema.names)
 
     parsed = stored(pages.mapInArrow(parse, schema), "page-text")
-    unmarked = parsed.filter(~F.col(marked)).withColumn(host, F.coalesce(F.lower(F.regexp_extract(url_column, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit("")))
-    sizes = unmarked.groupBy(host).agg(F.ceil(F.count("*") / TOGETHER).alias(chunk))
-    spread = unmarked.join(sizes, host).withColumn(chunk, F.pmod(F.xxhash64(text), chunk))
-
-    def compare(group: pa.Table) -> pa.Table:
-        at = group.schema.get_field_index(text)
-        group = group.set_column(at, text, pa.array(_without_frames(group.column(at).to_pylist()), pa.string()))
-        return group.select([*keep, text])
-
-    compared = spread.groupBy(host, chunk).applyInArrow(compare, parsed.drop(marked).schema)
+    unmarked = parsed.filter(~F.col(marked)).drop(marked)
+    if unmarked.isEmpty():
+        return parsed.drop(marked)
+    host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
+    unmarked = unmarked.withColumn(p, F.xxhash64(host, text))
+    found = _without_frames(unmarked.select(F.col(p).alias("p"), F.xxhash64(host).alias("h"), F.col(text).alias("text")))
+    found = found.select(F.col("p").alias(p), F.col("text").alias(own))
+    compared = unmarked.join(found, p, "left").select(*keep, F.coalesce(own, text).alias(text))
     return parsed.filter(marked).drop(marked).union(compared)

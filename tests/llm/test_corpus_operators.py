@@ -275,13 +275,25 @@ def test_wrappers_of_an_article_are_no_asides(html):
     assert page_text.blocks(html)[1] == ["Kept"]
 
 
-def test_shared_words_equal_brute_force():
+def test_frames_of_unmarked_pages_equal_brute_force(spark):
+    # Pages made up for this test.
     r = random.Random(2)
-    pages = [[r.choice("ab") for _ in range(r.randint(0, 60))] for _ in range(6)] + [[]]
-    for page, found in zip(pages, page_text.shared_words(pages, 8)):
-        runs = [tuple(page[i : i + 8]) for i in range(len(page) - 7)]
-        others = {tuple(p[i : i + 8]) for p in pages if p is not page for i in range(len(p) - 7)}
-        assert {i + d for i, x in enumerate(runs) if x in others for d in range(8)} == set(np.flatnonzero(found))
+    new = lambda n: [f"x{r.getrandbits(60)}" for _ in range(n)]
+    passages, notice = [new(r.randint(6, 12)) for _ in range(9)], new(12)
+    # Host a mixes passages; c is large and few of its pages have a notice.
+    pages = [("a", i, [w for x in r.sample(passages, 4) for w in x] + new(60)) for i in range(12)]
+    pages += [("c", i, new(15) + (notice if i % 500 == 0 else []) + new(15)) for i in range(4500)]
+    holders = defaultdict(set)
+    for host, i, words in pages:
+        for j in range(len(words) - 7):
+            holders[host, tuple(words[j : j + 8])].add(i)
+    want = Counter()
+    for host, i, words in pages:
+        gone = {j + d for j in range(len(words) - 7) if len(holders[host, tuple(words[j : j + 8])]) >= page_text.MANY for d in range(8)}
+        want[host, i, " ".join(w for j, w in enumerate(words) if j not in gone)] += 1
+    df = spark.createDataFrame([(h, i, f"http://{h}.org/{i}", f"<div>{' '.join(w)}</div>") for h, i, w in pages], "p string, g int, url string, html string")
+    got = Counter((x["p"], x["g"], x["text"]) for x in page_text.main_text(df).collect())
+    assert got == want
 
 
 def test_quality_on_held_out_documents(spark):
