@@ -5,7 +5,9 @@ parts that mark themselves as something else, such as menus or comments, and
 without regard to whether other pages repeat it.
 
 Pages without such marks are compared with all others of their host. Runs of
-words that several of them share are taken to be the site's frame and removed.
+words that many of them share are taken to be the site's frame and removed.
+Near copies of a page count as one page here, so that an article is not taken
+for a frame because it appears twice.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.llm.common import WordHasher, free_name, stored, window_hashes
+from tagwise.llm.near_dedup import near_duplicate_groups
 
 #: Elements whose content is not the text of a page.
 ASIDE = frozenset(
@@ -50,8 +53,8 @@ _MAIN = re.compile(r"\brole\s*=\s*[\"']?main\b|\bitemprop\s*=\s*[\"']?articleBod
 
 #: Words that pages of one host must share in a row for a stretch to count as the site's frame.
 SHARED = 8
-#: Pages that must share them; equal texts count as one page.
-MANY = 2
+#: Pages that must share them, near copies counted once; on a smaller host, all of its pages.
+MANY = 5
 
 
 def _names(attributes: str) -> set[str]:
@@ -158,7 +161,9 @@ def _without_runs(texts: DataFrame) -> DataFrame:
 
 def _without_frames(pages: DataFrame) -> DataFrame:
     """Rows (p, text) for rows (p, h, text), texts ``p`` of hosts ``h``: those that hold a part of their site's frame, without it."""
-    texts = stored(pages.dropDuplicates(["p"]).withColumn("g", F.col("p")), "page-unmarked")
+    pages = stored(pages.dropDuplicates(["p"]), "page-unmarked")
+    groups = near_duplicate_groups(pages.select("p", "text"), "p").select("p", F.coalesce("group_id", "p").alias("g"))
+    texts = stored(pages.join(groups, "p"), "page-groups")
     runs = stored(_word_runs(texts), "page-runs")
     hosts = texts.select("h", "g").distinct().groupBy("h").agg(F.count("*").alias("pages"))
     holders = runs.select("h", "r", "g").distinct().groupBy("h", "r").agg(F.count("*").alias("n")).filter("n > 1")

@@ -279,14 +279,15 @@ def test_frames_of_unmarked_pages_equal_brute_force(spark):
     # Pages made up for this test.
     r = random.Random(2)
     new = lambda n: [f"x{r.getrandbits(60)}" for _ in range(n)]
-    passages, notice = [new(r.randint(6, 12)) for _ in range(9)], new(12)
-    # Host a mixes passages; c is large and few of its pages have a notice.
+    passages, menu, notice, story = [new(r.randint(6, 12)) for _ in range(9)], new(20), new(12), new(80)
+    # Host a mixes passages; b has copies and near copies of a story; c is large and few of its pages have a notice.
     pages = [("a", i, [w for x in r.sample(passages, 4) for w in x] + new(60)) for i in range(12)]
+    pages += [("b", i, menu + new(60)) for i in range(6)] + [("b", 6 + i // 2, menu + story[:40] + [f"edit{i // 2}"] + story[41:]) for i in range(12)]
     pages += [("c", i, new(15) + (notice if i % 500 == 0 else []) + new(15)) for i in range(4500)]
     holders = defaultdict(set)
     for host, i, words in pages:
         for j in range(len(words) - 7):
-            holders[host, tuple(words[j : j + 8])].add(i)
+            holders[host, tuple(words[j : j + 8])].add("story" if story[0] in words else i)
     want = Counter()
     for host, i, words in pages:
         gone = {j + d for j in range(len(words) - 7) if len(holders[host, tuple(words[j : j + 8])]) >= page_text.MANY for d in range(8)}
