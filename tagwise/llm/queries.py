@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm import bpe, line_dedup, mixture, near_dedup, page_text, passage_dedup, quality, token_records, vector_search
+from tagwise.llm import bpe, line_dedup, mixture, near_dedup, page_text, passage_dedup, quality, token_records, vector_search, warc
 from tagwise.llm.common import stored
 from tagwise.session import work_dir
 from tagwise.sources.tables import read_table
@@ -86,3 +86,19 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors for every twentieth embedding."""
     return vector_search.nearest(read_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a web archive and return its records, revisits resolved, as read back."""
+    path = work_dir(spark, "page-archive")
+    archive = warc.write_archives(read_table(spark, folder, "pages"), path)
+    records = stored(warc.read_archives(spark, path, archive).drop("payload"), "page-records")
+    resolved = warc.resolve_revisits(records, "payload_bytes")
+    return resolved.select(
+        F.col("id").alias("page_id"),
+        "payload_bytes",
+        F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.col("original_id").alias("refers_to"),
+        "record_id",
+    )
