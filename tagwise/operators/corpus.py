@@ -118,6 +118,17 @@ def build_corpus(questions: DataFrame, tags: DataFrame, html_replacement: str =
     return attach_tags(cleaned, collect_tags(tags)).select(*CORPUS_COLUMNS)
 
 
+def merge_corpus(corpus: DataFrame, questions: DataFrame, tags: DataFrame) -> DataFrame:
+    """``corpus`` after a newer export of some questions.
+
+    Every question in the export replaces its stored version wholly, tags
+    included. If it is now incomplete or has no tag row, it leaves the corpus.
+    All others stay as they were.
+    """
+    kept = corpus.join(questions.select("Id").distinct(), "Id", "left_anti")
+    return kept.select(*CORPUS_COLUMNS).union(build_corpus(questions, tags))
+
+
 def tag_facts(corpus: DataFrame, cols: Sequence[str] = ("Id", "Score")) -> DataFrame:
     """One row per (question, tag assignment) of the corpus, carrying ``cols``.
 
