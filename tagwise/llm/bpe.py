@@ -20,14 +20,14 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from tagwise.llm.common import free_name
+from tagwise.llm.common import bounded, free_name
 from tagwise.llm.tokens import WordwiseEncoder, byte_letters, special_pattern, tokenizer_file
 
 
@@ -177,22 +177,20 @@ def _mapped(df: DataFrame, source: str, target: str, kind: str, convert) -> Data
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function, empty = convert(), b"" if kind == "string" else ""
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                batch = whole.slice(at, 1024)
+            for batch in bounded(whole, source, 1024):
                 made = pa.array([function(x or empty) for x in batch.column(source).to_pylist()], arrow)
                 yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, target])
 
     return df.mapInArrow(run, StructType([*df.schema.fields, StructField(target, {"binary": BinaryType(), "string": StringType()}[kind])]))
 
 
-_tables: dict[str, MergeTable] = {}
+_table = cache(MergeTable)
 
 
-def _table(path: str) -> MergeTable:
-    """The merge list, read once in each Python worker."""
-    if path not in _tables:
-        _tables[path] = MergeTable(path)
-    return _tables[path]
+@cache
+def _encoder(path: str) -> WordwiseEncoder:
+    """A Python worker keeps its encoder, and the words it knows, from task to task."""
+    return transducing_encoder(_table(path))
 
 
 def encode(df: DataFrame, tokenizer: str, text_column: str = "text", target: str = "ids") -> DataFrame:
@@ -203,7 +201,7 @@ def encode(df: DataFrame, tokenizer: str, text_column: str = "text", target: str
     ``target`` stays too, and the new one gets underscores at its end.
     """
     local = tokenizer_file(df.sparkSession, tokenizer)
-    return _mapped(df, text_column, free_name(df, target)[0], "binary", lambda: transducing_encoder(_table(local())).encode)
+    return _mapped(df, text_column, free_name(df, target)[0], "binary", lambda: _encoder(local()).encode)
 
 
 def decode(df: DataFrame, tokenizer: str, ids_column: str = "ids", target: str = "decoded") -> DataFrame:

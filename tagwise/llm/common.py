@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +50,17 @@ def free_name(df: DataFrame, *wanted: str) -> list[str]:
     return names
 
 
+def bounded(batch: pa.RecordBatch, column: str, rows: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that no part has more than ``rows`` rows, or over ``size`` bytes in ``column`` unless it is one row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        full = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right"))
+        end = min(max(full, at + 1), at + rows)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit hashes over the whole value."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.common import NO_ID, WordHasher, free_name, id_key, mixed, stored, window_hashes
+from tagwise.llm.common import NO_ID, WordHasher, bounded, free_name, id_key, mixed, stored, window_hashes
 
 #: With these, two documents of similarity 0.8 meet in at least one band with probability 0.9999.
 BANDS, ROWS = 24, 5
@@ -82,8 +82,7 @@ def band_keys(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for batch in bounded(whole, "text", 512):
                 sets = [units(hasher.words((t or "").encode())[2]) for t in batch.column("text").to_pylist()]
                 some = [i for i, s in enumerate(sets) if len(s)]
                 if not some:
@@ -106,8 +105,7 @@ def _unit_rows(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for batch in bounded(whole, "text", 512):
                 rows = [units(hasher.words((t or "").encode())[2]).tobytes() for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch.column("t"), pa.array(rows, pa.binary())], ["t", "units"])
 
@@ -147,8 +145,7 @@ def _rare_units(texts: DataFrame, threshold: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for batch in bounded(whole, "units", 512):
                 sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("units")]
                 n = np.array([len(s) for s in sets])
                 columns = [np.concatenate(sets), *(np.repeat(x, n) for x in (batch.column("t").to_numpy(), batch.column("g").to_numpy(), n))]

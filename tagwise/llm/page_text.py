@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.common import WordHasher, free_name, stored, window_hashes
+from tagwise.llm.common import WordHasher, bounded, free_name, stored, window_hashes
 from tagwise.llm.near_dedup import near_duplicate_groups
 
 #: Elements whose content is not the text of a page.
@@ -128,8 +128,7 @@ def _word_runs(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for batch in bounded(whole, "text", 512):
                 runs = [np.unique(window_hashes(hasher.words(t.encode())[2], SHARED)) for t in batch.column("text").to_pylist()]
                 n = [len(r) for r in runs]
                 columns = [np.repeat(batch.column(c).to_numpy(), n) for c in ("p", "h", "g")]
@@ -186,8 +185,7 @@ def main_text(pages: DataFrame, html_column: str = "html", url_column: str = "ur
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for batch in bounded(whole, html_column, 512):
                 found = [blocks(x or "") for x in batch.column(html_column).to_pylist()]
                 new = [pa.array([" ".join(b) for _, b in found], pa.string()), pa.array([m or not b for m, b in found], pa.bool_())]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *new], names=schema.names)

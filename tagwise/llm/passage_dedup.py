@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.common import NO_ID, WordHasher, free_name, id_key, window_hashes
+from tagwise.llm.common import NO_ID, WordHasher, bounded, free_name, id_key, window_hashes
 
 
 def _anchors(words: np.ndarray, short: int, long: int) -> np.ndarray:
@@ -145,8 +145,7 @@ def _without(docs: DataFrame, found: DataFrame, id_column: str, text_column: str
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                batch = whole.slice(at, 1024)
+            for batch in bounded(whole, text_column, 1024):
                 rows = [_kept(hasher, (t or "").encode(), f) for t, f in zip(batch.column(text_column).to_pylist(), batch.column(hashes))]
                 texts, totals, lost = zip(*rows)
                 new = {text_column: pa.array(texts, pa.string()), n_words: pa.array(totals, pa.int64()), n_removed: pa.array(lost, pa.int64())}

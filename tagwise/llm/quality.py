@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.functions.hashing import unit_hash
-from tagwise.llm.common import WordHasher, free_name
+from tagwise.llm.common import WordHasher, bounded, free_name
 
 #: Rows of each kind that training draws; scoring covers every document.
 SAMPLE = 20_000
@@ -60,8 +60,7 @@ def with_features(docs: DataFrame, text_column: str, target: str, keep_text: boo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                batch = whole.slice(at, 1024)
+            for batch in bounded(whole, text_column, 1024):
                 rows = np.concatenate([text_features((t or "").encode(), hasher) for t in batch.column(text_column).to_pylist()])
                 lists = pa.ListArray.from_arrays(np.arange(0, len(rows) + 1, FEATURES, dtype=np.int32), pa.array(rows))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), lists], names=schema.names)
