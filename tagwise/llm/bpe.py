@@ -184,7 +184,10 @@ def _mapped(df: DataFrame, source: str, target: str, kind: str, convert) -> Data
     return df.mapInArrow(run, StructType([*df.schema.fields, StructField(target, {"binary": BinaryType(), "string": StringType()}[kind])]))
 
 
-_table = cache(MergeTable)
+@cache
+def _table(path: str) -> MergeTable:
+    """The merge list, read once in each Python worker."""
+    return MergeTable(path)
 
 
 @cache
