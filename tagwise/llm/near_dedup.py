@@ -25,7 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.llm.common import NO_ID, WordHasher, bounded, free_name, id_key, mixed, stored, window_hashes
@@ -37,6 +37,8 @@ RUNS = 3
 WORDS = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: A power of two that is at least ``BANDS``.
+_PLACES = 32
 
 
 def units(words: np.ndarray, run: int = WORDS) -> np.ndarray:
@@ -77,28 +79,48 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
 
 
 def band_keys(docs: DataFrame) -> DataFrame:
-    """Rows (t, b): for each text hash, the keys of its bands and runs of bands; texts without words have none."""
+    """Rows (t, b): for each text hash, the keys of its bands; texts without words have none.
+
+    The lowest bits of a key say which band it is of. A task gives the keys of
+    a repeated text once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, seen = WordHasher(), set()
         for whole in batches:
             for batch in bounded(whole, "text", 512):
-                sets = [units(hasher.words((t or "").encode())[2]) for t in batch.column("text").to_pylist()]
-                some = [i for i, s in enumerate(sets) if len(s)]
-                if not some:
+                new = {}
+                for t, text in zip(batch.column("t").to_pylist(), batch.column("text")):
+                    if t not in seen:
+                        seen.add(t)
+                        new[t] = units(hasher.words((text.as_py() or "").encode())[2])
+                new = {t: s for t, s in new.items() if len(s)}
+                if not new:
                     continue
-                darts = signatures([sets[i] for i in some], BANDS * ROWS).reshape(-1, BANDS, ROWS)
-                keys = reduce(lambda h, r: mixed(h * _STEP + darts[:, :, r]), range(ROWS), np.broadcast_to(np.arange(BANDS, dtype=np.uint64), darts.shape[:2]))
-                runs = [keys]
-                for i in range(1, RUNS):
-                    runs.append(mixed(runs[-1] * _STEP + np.roll(keys, -i, axis=1)))
-                keys = np.concatenate(runs, axis=1)
-                t = np.repeat(batch.column("t").to_numpy()[some], keys.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(t), pa.array(keys.ravel().view(np.int64))], ["t", "b"])
+                darts = signatures(list(new.values()), BANDS * ROWS).reshape(-1, BANDS, ROWS)
+                place = np.arange(BANDS, dtype=np.uint64)
+                keys = reduce(lambda h, r: mixed(h * _STEP + darts[:, :, r]), range(ROWS), np.broadcast_to(place, darts.shape[:2]))
+                keys = keys & ~np.uint64(_PLACES - 1) | place
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(list(new)), BANDS)), pa.array(keys.ravel().view(np.int64))], ["t", "b"])
 
     return docs.mapInArrow(run, "t long, b long")
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """The rows (t, b), each once, whose key several texts have."""
+    ends = keys.groupBy("b").agg(F.min("t").alias("low"), F.max("t").alias("high"))
+    return keys.join(ends.filter("low < high").select("b"), "b").select("t", "b").distinct()
+
+
+def _runs(bands: DataFrame) -> DataFrame:
+    """Rows (t, b): keys for all runs of two to ``RUNS`` neighbouring bands among the rows (t, b) of a text."""
+    place = F.col("b").bitwiseAND(_PLACES - 1)
+    texts = bands.groupBy("t").agg(*(F.max(F.when(place == i, F.col("b"))).alias(f"b{i}") for i in range(BANDS)))
+    parts = [[F.col(f"b{(i + j) % BANDS}") for j in range(n)] for n in range(2, RUNS + 1) for i in range(BANDS)]
+    keys = F.array(*(F.when(reduce(Column.__and__, (p.isNotNull() for p in run)), F.xxhash64(*run)) for run in parts))
+    return texts.select("t", F.explode(F.array_compact(keys)).alias("b"))
+
+
 def _unit_rows(docs: DataFrame) -> DataFrame:
     """Rows (t, units), the units as bytes."""
 
@@ -167,7 +189,9 @@ def _links_between(groups: DataFrame, members: DataFrame, texts: DataFrame, thre
     # The most that the two can share, if this is the first unit that they share.
     enough = F.least("rest", "other_rest") * (1 + threshold) >= threshold * (F.col("n") + F.col("other_n")) - 1e-6
     pairs = rare.join(other, "u").filter((F.col("g") < F.col("other_g")) & enough).select("t", F.col("other_t").alias("c")).distinct()
-    return _alike(stored(pairs, "near-rare-pairs"), texts, threshold).filter("linked").select("t", "c")
+    pairs = stored(pairs, "near-rare-pairs")
+    few = texts.join(pairs.select("t").union(pairs.select("c")).distinct(), "t", "left_semi")
+    return _alike(pairs, few, threshold).filter("linked").select("t", "c")
 
 
 def links(docs: DataFrame, threshold: float) -> DataFrame:
@@ -176,15 +200,15 @@ def links(docs: DataFrame, threshold: float) -> DataFrame:
     Under every key that several texts share, the text with most company over
     all its keys is the centre, as a text that others derive from would be.
     """
-    keys = band_keys(docs).dropDuplicates(["b", "t"])
-    keys = stored(keys, "near-bands")
-    sizes = keys.groupBy("b").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(keys.join(sizes, "b"), "near-members")
+    bands = stored(_shared(stored(band_keys(docs), "near-bands")), "near-shared-bands")
+    # Texts that share a run of bands share each of them, so the other bands need no runs.
+    keys = stored(bands.union(_shared(stored(_runs(bands), "near-runs"))), "near-keys")
+    members = stored(keys.join(keys.groupBy("b").agg(F.count("*").alias("n")), "b"), "near-members")
     company = members.groupBy("t").agg(F.sum("n").alias("company"))
     centres = members.join(company, "t").groupBy("b").agg(F.max(F.struct("company", "t"))["t"].alias("c"))
     pairs = stored(members.join(centres, "b").filter("t <> c").select("t", "c").distinct(), "near-pairs")
     wanted = pairs.select("t").union(pairs.select("c")).distinct()
-    texts = stored(_unit_rows(docs.select("t", "text").join(wanted, "t", "left_semi")).dropDuplicates(["t"]), "near-units")
+    texts = stored(_unit_rows(docs.select("t", "text").join(wanted, "t", "left_semi").dropDuplicates(["t"])), "near-units")
     groups = components(stored(_alike(pairs, texts, threshold).filter("linked").select("t", "c"), "near-links"))
     return groups.select("t", F.col("g").alias("c")).union(stored(_links_between(groups, members, texts, threshold), "near-missed-links"))
 
