@@ -50,7 +50,7 @@ class MergeTable:
             self.rank[pair] = r
             self.parts.setdefault(self.ids[left + right], (*pair, r))
         self.lookahead = max(map(len, self.ids)) - 1
-        self.stand_together = lru_cache(200_000)(self._stand_together)
+        self.stand_together = lru_cache(100_000)(self._stand_together)
 
     def _stand_together(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens again.
@@ -143,7 +143,7 @@ def transducing_encoder(table: MergeTable) -> WordwiseEncoder:
         parts = special.split(text)
         return b"".join(np.array([table.specials[p]], dtype="<u4").tobytes() if p in table.specials else encoder.plain(p) for p in parts)
 
-    encoder = WordwiseEncoder(word, whole, special, most=200_000)
+    encoder = WordwiseEncoder(word, whole, special, most=100_000)
     return encoder
 
 
