@@ -8,11 +8,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tagwise.llm import bpe, line_dedup, mixture, near_dedup, page_text, passage_dedup, quality, token_records, vector_search
-from tagwise.llm.common import WordHasher, window_hashes
+from tagwise.llm.common import WordHasher, bounded, window_hashes
 from tagwise.llm.fingerprints import PARAGRAPH, fingerprint, likeness, paragraph_digests
 from tagwise.llm.tokens import byte_letters
 from tagwise.session import work_dir
@@ -82,6 +83,14 @@ def test_window_hashes_tell_word_runs_apart():
         assert len(set(runs)) == len(set(window_hashes(words, n).tolist())) == len(set(zip(runs, window_hashes(words, n).tolist())))
 
 
+def test_batches_are_cut_by_rows_and_bytes():
+    sizes = [1, 0, 50, 2, 2, 2, 0, 9, 1, 1]
+    batch = pa.RecordBatch.from_arrays([pa.array(["x" * n if n else None for n in sizes])], ["text"])
+    parts = [[len(t or "") for t in b.column("text").to_pylist()] for b in bounded(batch, "text", 3, 10)]
+    assert parts == [[1, 0], [50], [2, 2, 2], [0, 9, 1], [1]]
+    assert list(bounded(batch.slice(0, 0), "text", 3)) == []
+
+
 def test_common_lines_go_except_in_the_last_document(docs, rows, empty):
     key = lambda line: re.sub(r"[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
     holders = defaultdict(set)
