@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.llm.common import NO_ID, WordHasher, bounded, free_name, id_key, window_hashes
@@ -42,39 +42,57 @@ def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[at] == values if len(among) else np.zeros(len(values), bool)
 
 
+#: Hashes that a task compares among its own documents before it sends them on.
+_TOGETHER = 1_000_000
+
+
+def _combined(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Rows (k, h, s) for the hashes of some documents, ready to be compared with all others.
+
+    Of the documents that share a hash, only the first (s = 1) still has to
+    ask whether another one comes before it. For the others (s = 2) that is
+    settled, so they bear ``h ^ k`` and go anywhere. A hash that all
+    documents have therefore doesn't gather them in one task.
+    """
+    order = np.lexsort((keys, hashes))
+    keys, hashes = keys[order], hashes[order]
+    start = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+    run = np.cumsum(start) - 1
+    later = keys > keys[start][run]
+    state = np.where(later, 2, np.bincount(run, later)[run] > 0).astype(np.int8)
+    once = start | (keys != np.roll(keys, 1))
+    sent = np.where(later, hashes ^ keys, hashes)
+    return pa.RecordBatch.from_arrays([pa.array(x[once]) for x in (keys, sent, state)], ["k", "h", "s"])
+
+
 def _hash_rows(docs: DataFrame, hashes) -> DataFrame:
-    """Rows (k, h): the distinct hashes that ``hashes(words, found)`` gives for each document."""
+    """Rows (k, h, s) as ``_combined`` makes them of the distinct hashes that ``hashes(words, found)`` gives for each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, keys, found, held = WordHasher(), [], [], 0
         for batch in batches:
-            has, keys, found, held = "found" in batch.schema.names, [], [], 0
+            has = "found" in batch.schema.names
             for i, text in enumerate(batch.column("text")):
                 words = hasher.words((text.as_py() or "").encode())[2]
                 out = np.unique(hashes(words, batch.column("found")[i].values.to_numpy().view(np.uint64) if has else None))
                 keys.append(np.full(len(out), batch.column("k")[i].as_py(), np.int64))
                 found.append(out.view(np.int64))
                 held += len(out)
-                if held > 200_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(found))], ["k", "h"])
+                if held > _TOGETHER:
+                    yield _combined(np.concatenate(keys), np.concatenate(found))
                     keys, found, held = [], [], 0
-            if held:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(found))], ["k", "h"])
-
-    return docs.mapInArrow(run, "k long, h long")
-
+        if held:
+            yield _combined(np.concatenate(keys), np.concatenate(found))
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """For each document, the lists of its hashes that others have too: ``found``, and ``later`` without those it has first."""
-    ends = rows.groupBy("h").agg(F.min("k").alias("first"), F.max("k").alias("last")).filter("first < last")
-    both = rows.join(ends.select("h", "first"), "h")
-    return both.groupBy("k").agg(F.collect_list("h").alias("found"), F.collect_list(F.when(F.col("k") > F.col("first"), F.col("h"))).alias("later"))
+    return docs.mapInArrow(run, "k long, h long, s byte")
 
 
-def _repeated(rows: DataFrame, repeats: DataFrame) -> DataFrame:
-    """For each document, the list ``found`` of its hashes in ``repeats`` that an earlier document has among ``rows``."""
-    first = rows.groupBy("h").agg(F.min("k").alias("first"))
-    return repeats.join(first, "h").filter("k > first").groupBy("k").agg(F.collect_list("h").alias("found"))
+def _shared(rows: DataFrame, later: bool = False) -> DataFrame:
+    """For each document, the list ``found`` of its hashes that others have too; with ``later``, that one before it has."""
+    same = Window.partitionBy("h")
+    ends = rows.withColumns({"first": F.min("k").over(same), "last": F.max("k").over(same)})
+    found = ends.filter("s = 2 OR k > first" if later else "s > 0 OR first < last")
+    return found.groupBy("k").agg(F.collect_list(F.expr("IF(s = 2, h ^ k, h)")).alias("found"))
 
 
 def levels(length: int, shortest: int = 5) -> list[int]:
@@ -102,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     if len(steps) == 1:
         rows = _hash_rows(texts, lambda words, _: window_hashes(words, length))
-        return _without(docs, _repeated(rows, rows), id_column, text_column, length)
+        return _without(docs, _shared(rows, later=True), id_column, text_column, length)
     found = _shared(_hash_rows(texts, first_level))
     for i, size in enumerate(steps[1:], 1):
 
@@ -114,13 +132,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
             hashes = window_hashes(words, size)
             return hashes[lower[: len(hashes)] & lower[size - below : size - below + len(hashes)]]
 
-        near = texts.join(found, "k")
-        rows = _hash_rows(near.select("k", "text", "found"), longer)
-        if size == length:
-            # A window can only repeat an earlier document where its parts do.
-            found = _repeated(rows, _hash_rows(near.select("k", "text", F.col("later").alias("found")), longer))
-        else:
-            found = _shared(rows)
+        found = _shared(_hash_rows(texts.join(found, "k").select("k", "text", "found"), longer), later=size == length)
     return _without(docs, found, id_column, text_column, length)
 
 
