@@ -1,8 +1,8 @@
 """Main text of web pages.
 
-Most pages mark their article. Its text is taken as it stands, without the
-parts that mark themselves as something else, such as menus or comments, and
-without regard to whether other pages repeat it.
+Most pages mark their article. Its text is taken as it stands, with its own
+header, without the parts that mark themselves as something else, such as
+menus, forms or comments, and without regard to whether other pages repeat it.
 
 Pages without such marks are compared with all others of their host. Runs of
 words that many of them share are taken to be the site's frame and removed.
@@ -39,9 +39,12 @@ ASIDE_NAMES = frozenset(
 #: Of these, the ones that often hold articles other than the page's own.
 _OTHERS = frozenset("aside comment comment-list comments comments-area discussion disqus footer nav related related-posts replies reply sidebar".split())
 _HEADER_NAMES, _ARTICLE_NAMES = frozenset(("header", "masthead", "site-header")), frozenset("article entry post story".split())
+#: Inside an article, headings and labels are its own, and so is a section called discussion; a form is not.
+_ARTICLE_ASIDE = (ASIDE - {"head", "header", "label", "legend", "map"}) | {"form"}
+_ARTICLE_ASIDE_NAMES = ASIDE_NAMES - {"banner", "discussion", "response"}
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?"
@@ -97,7 +100,11 @@ def _read(html: str, wrappers: set[int]) -> tuple[list[str], list[str], set[int]
             asides, main = opened[-1][1:] if opened else ((), False)
             if tag not in ("html", "body") and number not in wrappers:
                 names = _names(part[4])
-                if tag in ASIDE or names & ASIDE_NAMES or names & _HEADER_NAMES and not names & _ARTICLE_NAMES:
+                if main:
+                    aside = tag in _ARTICLE_ASIDE or names & _ARTICLE_ASIDE_NAMES
+                else:
+                    aside = tag in ASIDE or names & ASIDE_NAMES or names & _HEADER_NAMES and not names & _ARTICLE_NAMES
+                if aside:
                     asides = (*asides, (number, tag in _OTHERS or bool(names & _OTHERS)))
             if tag in ("article", "main") or _MAIN.search(part[4]):
                 if asides and not main:

@@ -284,6 +284,13 @@ def test_wrappers_of_an_article_are_no_asides(html):
     assert page_text.blocks(html)[1] == ["Kept"]
 
 
+def test_an_article_keeps_its_own_parts():
+    # A page made up for this test.
+    html = """<header>Site</header><article><header><h1>Headline</h1></header><p>Pick a <label>colour</label>.</p>
+    <section id='discussion'>What it means</section><form>Your mail <input name='m'></form><nav>Next</nav><div class='comments'>First!</div></article>"""
+    assert page_text.blocks(html)[1] == ["Headline", "Pick a colour.", "What it means"]
+
+
 def test_frames_of_unmarked_pages_equal_brute_force(spark):
     # Pages made up for this test.
     r = random.Random(2)
