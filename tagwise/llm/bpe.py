@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import struct
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
 
@@ -31,6 +32,10 @@ from tagwise.llm.common import bounded, free_name
 from tagwise.llm.tokens import WordwiseEncoder, byte_letters, special_pattern, tokenizer_file
 
 
+#: Inputs up to so many bytes are remembered, and at most so many of them.
+HEAD, HEADS = 6, 100_000
+
+
 class MergeTable:
     """A byte-level merge list, ready for streaming."""
 
@@ -50,7 +55,9 @@ class MergeTable:
             self.rank[pair] = r
             self.parts.setdefault(self.ids[left + right], (*pair, r))
         self.lookahead = max(map(len, self.ids)) - 1
-        self.stand_together = lru_cache(100_000)(self._stand_together)
+        self.stand_together = lru_cache(50_000)(self._stand_together)
+        #: The last token of inputs of up to ``HEAD`` bytes, as many words start alike.
+        self.heads: dict[bytes, int] = {}
 
     def _stand_together(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens again.
@@ -95,18 +102,32 @@ class Transducer:
         return self._path(len(self._held))
 
     def _extend(self, data: bytes) -> None:
-        held, last, find = self._held + data, self._last, self._table.ids.get
-        together, first = self._table.stand_together, self._before
-        for end in range(len(self._held) + 1, len(held) + 1):
-            for start in range(end - 1, -1, -1):
-                token = find(held[start:end])
-                if token is not None:
-                    before = last[start - 1] if start else first
-                    if before is None or together(before, token):
-                        last.append(token)
-                        break
+        held, last, at = self._held + data, self._last, len(self._held)
+        if self._before is None and at < HEAD:
+            heads = self._table.heads
+            if len(heads) > HEADS:
+                heads.clear()
+            for end in range(at + 1, min(HEAD, len(held)) + 1):
+                token = heads.get(head := held[:end])
+                if token is None:
+                    token = heads[head] = self._next(held, end)
+                last.append(token)
+            at = len(last)
+        for end in range(at + 1, len(held) + 1):
+            last.append(self._next(held, end))
         self._held = held
 
+    def _next(self, held: bytes, end: int) -> int:
+        """The last token of the encoding that ends at ``end``."""
+        last, find, together = self._last, self._table.ids.get, self._table.stand_together
+        for start in range(end - 1, -1, -1):
+            token = find(held[start:end])
+            if token is not None:
+                before = last[start - 1] if start else self._before
+                if before is None or together(before, token):
+                    return token
+        raise ValueError(f"no token ends with byte {held[end - 1]}")
+
     def _path(self, end: int) -> list[int]:
         out, spelled = [], self._table.spelled
         while end:
@@ -135,7 +156,8 @@ def transducing_encoder(table: MergeTable) -> WordwiseEncoder:
 
     def word(text: str) -> bytes:
         machine = Transducer(table)
-        return np.array(machine.feed(text.encode()) + machine.finish(), dtype="<u4").tobytes()
+        ids = machine.feed(text.encode()) + machine.finish()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     special = special_pattern(table.specials)
 

@@ -61,7 +61,8 @@ class WordwiseEncoder:
     def __init__(self, word: Callable[[str], bytes], whole: Callable[[str], bytes], special: regex.Pattern | None, most: int = 500_000):
         self._whole, self._special, self._most = whole, special, most
         self._pretokens = Remembered(word)
-        self._pieces = Remembered(lambda w: self.plain(" " + w))
+        # Letters after a space are one piece, which needs no cutting.
+        self._pieces = Remembered(lambda w: word(" " + w) if w.isascii() and w.isalpha() else self.plain(" " + w))
 
     def plain(self, text: str) -> bytes:
         """Ids of a text without special tokens."""
