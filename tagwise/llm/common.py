@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.session import work_dir
@@ -17,6 +17,9 @@ BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: A null id sorts before all others.
 NO_ID = -(2**63)
 
+#: Hashes that a task compares among its own documents before it sends them on.
+TOGETHER = 1_000_000
+
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 19
@@ -134,3 +137,32 @@ def window_hashes(words: np.ndarray, length: int, base: int = 0xD6E8FEB86659FD93
             return mixed(total)
         run = run[:-size] * np.uint64(pow(base, size, 1 << 64)) + run[size:]
         size *= 2
+
+
+def combined(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Rows (k, h, s) for the hashes of some documents, ready to be compared with all others.
+
+    Of the documents that share a hash, only the first (s = 1) still has to
+    ask whether another one comes before it. For the others (s = 2) that is
+    settled, so they bear ``h ^ k`` and go anywhere. A hash that all
+    documents have therefore doesn't gather them in one task.
+    """
+    order = np.lexsort((keys, hashes))
+    keys, hashes = keys[order], hashes[order]
+    start = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+    run = np.cumsum(start) - 1
+    later = keys > keys[start][run]
+    state = np.where(later, 2, np.bincount(run, later)[run] > 0).astype(np.int8)
+    once = start | (keys != np.roll(keys, 1))
+    sent = np.where(later, hashes ^ keys, hashes)
+    return pa.RecordBatch.from_arrays([pa.array(x[once]) for x in (keys, sent, state)], ["k", "h", "s"])
+
+
+def shared_hashes(rows: DataFrame, later: bool = False) -> DataFrame:
+    """Rows (k, h) of the hashes that another document has too; with ``later``, that one with a smaller ``k`` has.
+
+    Takes rows as ``combined`` makes them, and shuffles them once.
+    """
+    same = Window.partitionBy("h")
+    ends = rows.withColumns({"first": F.min("k").over(same), "last": F.max("k").over(same)})
+    return ends.filter("s = 2 OR k > first" if later else "s > 0 OR first < last").select("k", F.expr("IF(s = 2, h ^ k, h)").alias("h"))

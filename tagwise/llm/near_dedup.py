@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.common import NO_ID, WordHasher, bounded, free_name, id_key, mixed, stored, window_hashes
+from tagwise.llm.common import NO_ID, TOGETHER, WordHasher, bounded, combined, free_name, id_key, mixed, shared_hashes, stored, window_hashes
 
 #: With these, two documents of similarity 0.8 meet in at least one band with probability 0.9999.
 BANDS, ROWS = 24, 5
@@ -78,15 +78,15 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     return out
 
 
-def band_keys(docs: DataFrame) -> DataFrame:
-    """Rows (t, b): for each text hash, the keys of its bands; texts without words have none.
+def shared_bands(docs: DataFrame) -> DataFrame:
+    """Rows (t, b): for each text hash, each once, the keys of its bands that other texts have too.
 
-    The lowest bits of a key say which band it is of. A task gives the keys of
-    a repeated text once.
+    The lowest bits of a key say which band it is of. A task computes the keys
+    of a repeated text once. Texts without words have none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen = WordHasher(), set()
+        hasher, seen, texts, found = WordHasher(), set(), [], []
         for whole in batches:
             for batch in bounded(whole, "text", 512):
                 new = {}
@@ -101,9 +101,16 @@ def band_keys(docs: DataFrame) -> DataFrame:
                 place = np.arange(BANDS, dtype=np.uint64)
                 keys = reduce(lambda h, r: mixed(h * _STEP + darts[:, :, r]), range(ROWS), np.broadcast_to(place, darts.shape[:2]))
                 keys = keys & ~np.uint64(_PLACES - 1) | place
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(list(new)), BANDS)), pa.array(keys.ravel().view(np.int64))], ["t", "b"])
+                texts.append(np.repeat(np.array(list(new)), BANDS))
+                found.append(keys.ravel().view(np.int64))
+                if sum(map(len, texts)) > TOGETHER:
+                    yield combined(np.concatenate(texts), np.concatenate(found))
+                    texts, found = [], []
+        if texts:
+            yield combined(np.concatenate(texts), np.concatenate(found))
 
-    return docs.mapInArrow(run, "t long, b long")
+    rows = docs.mapInArrow(run, "k long, h long, s byte")
+    return shared_hashes(rows).select(F.col("k").alias("t"), F.col("h").alias("b")).distinct()
 
 
 def _shared(keys: DataFrame) -> DataFrame:
@@ -180,9 +187,13 @@ def _rare_units(texts: DataFrame, threshold: float) -> DataFrame:
     return placed.select("unit.u", "t", "g", "n", (F.col("m") - F.col("at")).alias("rest")).filter(F.col("rest") >= threshold * F.col("n") - 1e-6)
 
 
-def _links_between(groups: DataFrame, members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links (t, c) between texts that share a key in ``members`` but are in different ``groups``."""
-    placed = stored(members.select("b", "t").join(groups, "t", "left").withColumn("g", F.coalesce("g", "t")), "near-placed")
+def _links_between(groups: DataFrame, led: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (t, c) between texts that share a key in ``led`` but are in different ``groups``.
+
+    ``led`` leaves out the centre of each key, which was compared with every
+    other text. So two texts that meet by chance need no second look.
+    """
+    placed = stored(led.select("b", "t").join(groups, "t", "left").withColumn("g", F.coalesce("g", "t")), "near-placed")
     apart = placed.groupBy("b").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low < high").select("b")
     rare = stored(_rare_units(texts.join(placed.join(apart, "b").select("t", "g").distinct(), "t"), threshold), "near-rare-units")
     other = rare.select("u", *(F.col(c).alias("other_" + c) for c in ("t", "g", "n", "rest")))
@@ -200,17 +211,18 @@ def links(docs: DataFrame, threshold: float) -> DataFrame:
     Under every key that several texts share, the text with most company over
     all its keys is the centre, as a text that others derive from would be.
     """
-    bands = stored(_shared(stored(band_keys(docs), "near-bands")), "near-shared-bands")
+    bands = stored(shared_bands(docs), "near-shared-bands")
     # Texts that share a run of bands share each of them, so the other bands need no runs.
     keys = stored(bands.union(_shared(stored(_runs(bands), "near-runs"))), "near-keys")
     members = stored(keys.join(keys.groupBy("b").agg(F.count("*").alias("n")), "b"), "near-members")
     company = members.groupBy("t").agg(F.sum("n").alias("company"))
     centres = members.join(company, "t").groupBy("b").agg(F.max(F.struct("company", "t"))["t"].alias("c"))
-    pairs = stored(members.join(centres, "b").filter("t <> c").select("t", "c").distinct(), "near-pairs")
+    led = stored(members.join(centres, "b").filter("t <> c").select("b", "t", "c"), "near-led")
+    pairs = stored(led.select("t", "c").distinct(), "near-pairs")
     wanted = pairs.select("t").union(pairs.select("c")).distinct()
     texts = stored(_unit_rows(docs.select("t", "text").join(wanted, "t", "left_semi").dropDuplicates(["t"])), "near-units")
     groups = components(stored(_alike(pairs, texts, threshold).filter("linked").select("t", "c"), "near-links"))
-    return groups.select("t", F.col("g").alias("c")).union(stored(_links_between(groups, members, texts, threshold), "near-missed-links"))
+    return groups.select("t", F.col("g").alias("c")).union(stored(_links_between(groups, led, texts, threshold), "near-missed-links"))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.common import NO_ID, WordHasher, bounded, free_name, id_key, window_hashes
+from tagwise.llm.common import NO_ID, TOGETHER, WordHasher, bounded, combined, free_name, id_key, shared_hashes, window_hashes
 
 
 def _anchors(words: np.ndarray, short: int, long: int) -> np.ndarray:
@@ -42,31 +42,8 @@ def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[at] == values if len(among) else np.zeros(len(values), bool)
 
 
-#: Hashes that a task compares among its own documents before it sends them on.
-_TOGETHER = 1_000_000
-
-
-def _combined(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Rows (k, h, s) for the hashes of some documents, ready to be compared with all others.
-
-    Of the documents that share a hash, only the first (s = 1) still has to
-    ask whether another one comes before it. For the others (s = 2) that is
-    settled, so they bear ``h ^ k`` and go anywhere. A hash that all
-    documents have therefore doesn't gather them in one task.
-    """
-    order = np.lexsort((keys, hashes))
-    keys, hashes = keys[order], hashes[order]
-    start = np.concatenate(([True], hashes[1:] != hashes[:-1]))
-    run = np.cumsum(start) - 1
-    later = keys > keys[start][run]
-    state = np.where(later, 2, np.bincount(run, later)[run] > 0).astype(np.int8)
-    once = start | (keys != np.roll(keys, 1))
-    sent = np.where(later, hashes ^ keys, hashes)
-    return pa.RecordBatch.from_arrays([pa.array(x[once]) for x in (keys, sent, state)], ["k", "h", "s"])
-
-
 def _hash_rows(docs: DataFrame, hashes) -> DataFrame:
-    """Rows (k, h, s) as ``_combined`` makes them of the distinct hashes that ``hashes(words, found)`` gives for each document."""
+    """Rows (k, h, s) as ``combined`` makes them of the distinct hashes that ``hashes(words, found)`` gives for each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, keys, found, held = WordHasher(), [], [], 0
@@ -78,21 +55,18 @@ def _hash_rows(docs: DataFrame, hashes) -> DataFrame:
                 keys.append(np.full(len(out), batch.column("k")[i].as_py(), np.int64))
                 found.append(out.view(np.int64))
                 held += len(out)
-                if held > _TOGETHER:
-                    yield _combined(np.concatenate(keys), np.concatenate(found))
+                if held > TOGETHER:
+                    yield combined(np.concatenate(keys), np.concatenate(found))
                     keys, found, held = [], [], 0
         if held:
-            yield _combined(np.concatenate(keys), np.concatenate(found))
+            yield combined(np.concatenate(keys), np.concatenate(found))
 
     return docs.mapInArrow(run, "k long, h long, s byte")
 
 
 def _shared(rows: DataFrame, later: bool = False) -> DataFrame:
     """For each document, the list ``found`` of its hashes that others have too; with ``later``, that one before it has."""
-    same = Window.partitionBy("h")
-    ends = rows.withColumns({"first": F.min("k").over(same), "last": F.max("k").over(same)})
-    found = ends.filter("s = 2 OR k > first" if later else "s > 0 OR first < last")
-    return found.groupBy("k").agg(F.collect_list(F.expr("IF(s = 2, h ^ k, h)")).alias("found"))
+    return shared_hashes(rows, later).groupBy("k").agg(F.collect_list("h").alias("found"))
 
 
 def levels(length: int, shortest: int = 5) -> list[int]:
