@@ -56,3 +56,16 @@ def test_regression_features_equal_brute_force(spark, folder):
     got = {(r["Id"], r["feature_index"]): r["value"] for r in text.regression_features(spark, folder).collect()}
     assert got.keys() == expected.keys()
     assert all(math.isclose(got[k], expected[k], rel_tol=1e-12) for k in got)
+
+
+def test_models_of_the_charts_share_one_stored_corpus(spark, small_folder, scratch, monkeypatch):
+    read = []
+    monkeypatch.setattr(charts, "run_exploration_report", lambda corpus, tags, out: read.append(corpus))
+    monkeypatch.setattr(charts.classifier, "run_tag_classifier", lambda labelled, out: read.append(labelled))
+    monkeypatch.setattr(charts.regression, "run_score_regression", lambda corpus, out: read.append(corpus))
+    monkeypatch.setattr(charts.topic_plans, "run_topic_discovery", lambda corpus, out: read.append(corpus))
+    charts.produce_results(spark, small_folder, os.path.join(scratch, "shared"))
+    files = [set(df.inputFiles()) for df in read]
+    assert len(files) == 4 and all(f == files[0] for f in files)
+    assert not any("questions" in f for f in files[0])
+    assert read[0].count() == inputs.corpus(spark, small_folder).count() > 0
