@@ -20,6 +20,9 @@ NO_ID = -(2**63)
 #: Hashes that a task compares among its own documents before it sends them on.
 TOGETHER = 1_000_000
 
+#: Bits that ``maybe_among`` has for its hashes, as a power of two: 2 MB for every task.
+MARKS = 24
+
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 19
@@ -53,6 +56,21 @@ def free_name(df: DataFrame, *wanted: str) -> list[str]:
     return names
 
 
+def maybe_among(df: DataFrame, column: str, hashes: DataFrame, name: str) -> DataFrame:
+    """Add the boolean ``name``: true for every row whose hash in ``column`` is in the only column of ``hashes``, and for few others.
+
+    Each hash marks one of a fixed number of bits, which every task gets. Rows
+    without a mark need no join, so their long texts need not be shuffled.
+    """
+    slot, bits = free_name(df, "slot", "bits")
+    place = lambda c: F.shiftright(F.col(c).bitwiseAND((1 << MARKS) - 1), 6)
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.col(c).bitwiseAND(63).cast("int"))
+    (h,) = hashes.columns
+    marks = hashes.groupBy(place(h).alias(slot)).agg(F.bit_or(bit(h)).alias(bits))
+    marked = df.withColumn(slot, place(column)).join(F.broadcast(marks), slot, "left")
+    return marked.select(*df.columns, F.coalesce(F.col(bits).bitwiseAND(bit(column)) != 0, F.lit(False)).alias(name))
+
+
 def bounded(batch: pa.RecordBatch, column: str, rows: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that no part has more than ``rows`` rows, or over ``size`` bytes in ``column`` unless it is one row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)

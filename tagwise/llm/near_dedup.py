@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.common import NO_ID, TOGETHER, WordHasher, bounded, combined, free_name, id_key, mixed, shared_hashes, stored, window_hashes
+from tagwise.llm.common import NO_ID, TOGETHER, WordHasher, bounded, combined, free_name, id_key, maybe_among, mixed, shared_hashes, stored, window_hashes
 
 #: With these, two documents of similarity 0.8 meet in at least one band with probability 0.9999.
 BANDS, ROWS = 24, 5
@@ -151,7 +151,8 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def _alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Add ``linked`` to rows (t, c): whether the exact similarity of the two texts reaches ``threshold``."""
-    left, right = texts.withColumnRenamed("units", "u"), texts.withColumnsRenamed({"t": "c", "units": "v"})
+    # Both sides name both columns anew, so that Spark shuffles the texts once for the two joins.
+    left, right = (texts.select(F.col("t").alias(t), F.col("units").alias(u)) for t, u in (("a", "u"), ("b", "v")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +160,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
             linked = [similarity(a, b) >= threshold for a, b in zip(sets("u"), sets("v"))]
             yield pa.RecordBatch.from_arrays([batch.column("t"), batch.column("c"), pa.array(linked, pa.bool_())], ["t", "c", "linked"])
 
-    return pairs.join(left, "t").join(right, "c").select("t", "c", "u", "v").mapInArrow(run, "t long, c long, linked boolean")
+    return pairs.join(left, F.col("t") == F.col("a")).join(right, F.col("c") == F.col("b")).select("t", "c", "u", "v").mapInArrow(run, "t long, c long, linked boolean")
 
 
 def _rare_units(texts: DataFrame, threshold: float) -> DataFrame:
@@ -220,7 +221,9 @@ def links(docs: DataFrame, threshold: float) -> DataFrame:
     led = stored(members.join(centres, "b").filter("t <> c").select("b", "t", "c"), "near-led")
     pairs = stored(led.select("t", "c").distinct(), "near-pairs")
     wanted = pairs.select("t").union(pairs.select("c")).distinct()
-    texts = stored(_unit_rows(docs.select("t", "text").join(wanted, "t", "left_semi").dropDuplicates(["t"])), "near-units")
+    # Copies are dropped before the join, so that a text with very many of them is no burden to one task.
+    likely = maybe_among(docs.select("t", "text"), "t", wanted, "likely").filter("likely").select("t", "text").dropDuplicates(["t"])
+    texts = stored(_unit_rows(likely.join(wanted, "t", "left_semi")), "near-units")
     groups = components(stored(_alike(pairs, texts, threshold).filter("linked").select("t", "c"), "near-links"))
     return groups.select("t", F.col("g").alias("c")).union(stored(_links_between(groups, led, texts, threshold), "near-missed-links"))
 
@@ -271,8 +274,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 
 def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8) -> DataFrame:
-    """The documents that remain when each group of near duplicates keeps its smallest id, once."""
-    k, t = free_name(docs, "k", "t")
-    kept = _groups(docs, id_column, text_column, threshold).filter("t = first.t").select(F.col("first.k").alias(k), F.col("t").alias(t))
-    keyed = docs.withColumns({k: id_key(id_column), t: F.xxhash64(F.coalesce(F.col(text_column).cast("string"), F.lit("")))})
-    return keyed.join(kept, [k, t], "left_semi").dropDuplicates([k, t]).select(*docs.columns)
+    """The documents that remain when each group of near duplicates keeps its smallest id, once.
+
+    Only rows that go, or that occur more than once, are shuffled with their texts.
+    """
+    k, t, both, open_ = free_name(docs, "k", "t", "both", "open")
+    kept = _groups(docs, id_column, text_column, threshold).filter("t = first.t").select(F.col("first.k").alias(k), F.col("t").alias(t), F.lit(1).alias(open_))
+    kept = stored(kept, "near-kept")
+    keyed = docs.withColumns({k: id_key(id_column), t: F.xxhash64(F.coalesce(F.col(text_column).cast("string"), F.lit("")))}).withColumn(both, F.xxhash64(k, t))
+    unsettled = keyed.groupBy(k, t, both).count().join(kept, [k, t], "left").filter(F.col(open_).isNull() | (F.col("count") > 1)).select(both)
+    marked = maybe_among(keyed, both, stored(unsettled, "near-unsettled"), open_)
+    chosen = marked.filter(open_).join(kept.select(k, t), [k, t], "left_semi").dropDuplicates([k, t])
+    return marked.filter(~F.col(open_)).select(*docs.columns).union(chosen.select(*docs.columns))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwise.llm import bpe, line_dedup, mixture, near_dedup, page_text, passage_dedup, quality, token_records, vector_search
-from tagwise.llm.common import WordHasher, bounded, window_hashes
+from tagwise.llm.common import WordHasher, bounded, maybe_among, window_hashes
 from tagwise.llm.fingerprints import PARAGRAPH, fingerprint, likeness, paragraph_digests
 from tagwise.llm.tokens import byte_letters
 from tagwise.session import work_dir
@@ -166,6 +166,24 @@ def test_variants_far_from_every_centre_are_linked(spark):
     assert got == {i: smallest[g] for i, g in enumerate(group)}
 
 
+def test_documents_without_relatives_are_not_shuffled(spark):
+    r = random.Random(8)
+    texts = [" ".join(str(r.random()) for _ in range(40)) for _ in range(90)]
+    rows = [*enumerate(texts), (90, texts[3]), (91, texts[4] + " more"), (5, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6).withColumn("home", F.spark_partition_id()).localCheckpoint()
+    kept = near_dedup.one_of_each_group(docs).select("doc_id", "home", F.spark_partition_id().alias("now")).collect()
+    assert sorted(k["doc_id"] for k in kept) == list(range(90))
+    assert all(k["home"] == k["now"] for k in kept if k["doc_id"] not in (3, 4, 5))
+
+
+def test_marks_find_every_hash_and_few_others(spark):
+    docs = spark.range(20_000).select("id", F.xxhash64("id").alias("slot"))
+    marked = maybe_among(docs, "slot", docs.filter("id % 100 = 7").select("slot"), "maybe")
+    found = {r["id"] for r in marked.filter("maybe").collect()}
+    assert marked.columns == ["id", "slot", "maybe"] and marked.count() == 20_000
+    assert found >= set(range(7, 20_000, 100)) and len(found) < 220
+
+
 def test_signatures_estimate_similarity():
     a, b = np.arange(1, 901, dtype=np.uint64) * np.uint64(7919), np.arange(101, 1001, dtype=np.uint64) * np.uint64(7919)
     same = (np.equal(*near_dedup.signatures([a, b], 2000))).mean()
