@@ -170,7 +170,7 @@ def test_documents_without_relatives_are_not_shuffled(spark):
     r = random.Random(8)
     texts = [" ".join(str(r.random()) for _ in range(40)) for _ in range(90)]
     rows = [*enumerate(texts), (90, texts[3]), (91, texts[4] + " more"), (5, texts[5])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6).withColumn("home", F.spark_partition_id()).localCheckpoint()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6).withColumn("home", F.spark_partition_id()).cache()
     kept = near_dedup.one_of_each_group(docs).select("doc_id", "home", F.spark_partition_id().alias("now")).collect()
     assert sorted(k["doc_id"] for k in kept) == list(range(90))
     assert all(k["home"] == k["now"] for k in kept if k["doc_id"] not in (3, 4, 5))
