@@ -5,11 +5,15 @@ it. Two facts make that possible:
 
 * For every prefix of the input, the last token of its encoding is one of the
   prefix's suffixes, and it is the only one that can stand after the encoding
-  of what comes before. So one number for each byte describes all encodings.
+  of what comes before. So one token for each byte describes all encodings.
 * No token is longer than ``lookahead + 1`` bytes, so whatever follows, the
   next token starts within the last ``lookahead`` bytes. Tokens on which all
   encodings that end there agree are final.
 
+What comes next depends only on the tokens that the last bytes may start and
+on the token before each. The encoder remembers these states and where each
+byte leads, so that most bytes cost one lookup.
+
 Memory stays constant however long the input is. Decoding runs the other way:
 token bytes go through an incremental UTF-8 reader that holds back an
 unfinished character and puts U+FFFD for bytes that are no text.
@@ -22,6 +26,8 @@ import json
 import struct
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
+from itertools import accumulate
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +38,30 @@ from tagwise.llm.common import bounded, free_name
 from tagwise.llm.tokens import WordwiseEncoder, byte_letters, special_pattern, tokenizer_file
 
 
-#: Inputs up to so many bytes are remembered, and at most so many of them.
-HEAD, HEADS = 6, 100_000
+#: At most so many states of the encoder are remembered.
+STATES = 150_000
+
+
+class State(dict):
+    """All that the tokens to come can depend on, after some bytes of input.
+
+    ``starts`` has two numbers for each stretch at the end of the input that
+    some token starts with: its place in the tree of token bytes, and the token
+    before it.
+    ``token`` is the last token if the input ends here, and ``size`` its
+    length in bytes. As a dictionary, a state leads from the next byte to the
+    next state, which is worked out when first asked for.
+    """
+
+    __slots__ = ("table", "starts", "token", "size")
+
+    def __init__(self, table: MergeTable, starts: tuple, token: int | None, size: int):
+        super().__init__()
+        self.table, self.starts, self.token, self.size = table, starts, token, size
+
+    def __missing__(self, byte: int) -> State:
+        state = self[byte] = self.table.after(self.starts, byte)
+        return state
 
 
 class MergeTable:
@@ -56,8 +84,42 @@ class MergeTable:
             self.parts.setdefault(self.ids[left + right], (*pair, r))
         self.lookahead = max(map(len, self.ids)) - 1
         self.stand_together = lru_cache(50_000)(self._stand_together)
-        #: The last token of inputs of up to ``HEAD`` bytes, as many words start alike.
-        self.heads: dict[bytes, int] = {}
+        #: The tree of token bytes: place and byte lead to the next place; the root is 0.
+        self._next: dict[int, int] = {}
+        self._token_at: dict[int, int] = {}
+        for token, i in self.ids.items():
+            place = 0
+            for byte in token:
+                place = self._next.setdefault(place << 8 | byte, len(self._next) + 1)
+            self._token_at[place] = i
+        self._inner = {step >> 8 for step in self._next}
+        self._states: dict[tuple, State] = {}
+        self.start = State(self, (0, None), None, 0)
+
+    def after(self, starts: tuple, byte: int) -> State:
+        """The state that ``byte`` leads to; inputs that can only go on alike share it."""
+        longer, last, pairs = [], None, iter(starts)
+        for place, before in zip(pairs, pairs):
+            place = self._next.get(place << 8 | byte)
+            if place is None:
+                continue
+            if place in self._inner:
+                longer += place, before
+            token = self._token_at.get(place)
+            if last is None and token is not None and (before is None or self.stand_together(before, token)):
+                last = token
+        if last is None:
+            raise ValueError(f"no token ends with byte {byte}")
+        key = (*longer, 0, last)
+        state = self._states.get(key)
+        if state is None:
+            if len(self._states) >= STATES:
+                # States lead to each other in circles, so they are taken apart.
+                for old in (self.start, *self._states.values()):
+                    old.clear()
+                self._states.clear()
+            state = self._states[key] = State(self, key, last, len(self.spelled[last]))
+        return state
 
     def _stand_together(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens again.
@@ -80,74 +142,50 @@ class MergeTable:
                 right, undone, from_right = b[0], b[2], True
 
 
+def tokens_up_to(end: int, states: list[State]) -> list[int]:
+    """The tokens before ``end``, found from there backwards; ``states`` are those before the first byte and after each."""
+    out = []
+    while end:
+        state = states[end]
+        out.append(state.token)
+        end -= state.size
+    out.reverse()
+    return out
+
+
 class Transducer:
     """Encodes one stretch of bytes that no token may cross; feed it piece by piece."""
 
     def __init__(self, table: MergeTable):
-        self._table, self._held, self._last = table, b"", []
-        #: The token before the bytes still held.
-        self._before = None
+        #: The state at the end of the last final token, and after each later byte.
+        self._held, self._lookahead = [table.start], table.lookahead
 
     def feed(self, data: bytes) -> list[int]:
         """Take more bytes; return the tokens that are now final."""
-        out, step = [], 4 * (self._table.lookahead + 1)
+        out, step = [], 4 * (self._lookahead + 1)
         for at in range(0, len(data), step):
-            self._extend(data[at : at + step])
+            self._held += accumulate(data[at : at + step], getitem, initial=self._held.pop())
             if len(self._held) > step:
                 out += self._settled()
         return out
 
     def finish(self) -> list[int]:
         """The remaining tokens."""
-        return self._path(len(self._held))
-
-    def _extend(self, data: bytes) -> None:
-        held, last, at = self._held + data, self._last, len(self._held)
-        if self._before is None and at < HEAD:
-            heads = self._table.heads
-            if len(heads) > HEADS:
-                heads.clear()
-            for end in range(at + 1, min(HEAD, len(held)) + 1):
-                token = heads.get(head := held[:end])
-                if token is None:
-                    token = heads[head] = self._next(held, end)
-                last.append(token)
-            at = len(last)
-        for end in range(at + 1, len(held) + 1):
-            last.append(self._next(held, end))
-        self._held = held
-
-    def _next(self, held: bytes, end: int) -> int:
-        """The last token of the encoding that ends at ``end``."""
-        last, find, together = self._last, self._table.ids.get, self._table.stand_together
-        for start in range(end - 1, -1, -1):
-            token = find(held[start:end])
-            if token is not None:
-                before = last[start - 1] if start else self._before
-                if before is None or together(before, token):
-                    return token
-        raise ValueError(f"no token ends with byte {held[end - 1]}")
-
-    def _path(self, end: int) -> list[int]:
-        out, spelled = [], self._table.spelled
-        while end:
-            out.append(self._last[end - 1])
-            end -= len(spelled[out[-1]])
-        return out[::-1]
+        return tokens_up_to(len(self._held) - 1, self._held)
 
     def _settled(self) -> list[int]:
         """Emit and forget the tokens that every possible continuation shares."""
-        n, spelled = len(self._held), self._table.spelled
-        open_ends = set(range(n - self._table.lookahead, n + 1))
+        n = len(self._held) - 1
+        open_ends = set(range(n - self._lookahead, n + 1))
         while len(open_ends) > 1:
             latest = max(open_ends)
             open_ends.remove(latest)
-            open_ends.add(latest - len(spelled[self._last[latest - 1]]))
+            open_ends.add(latest - self._held[latest].size)
         cut = open_ends.pop()
         if cut <= 0:
             return []
-        out = self._path(cut)
-        self._held, self._last, self._before = self._held[cut:], self._last[cut:], out[-1]
+        out = tokens_up_to(cut, self._held)
+        self._held = self._held[cut:]
         return out
 
 
@@ -155,8 +193,12 @@ def transducing_encoder(table: MergeTable) -> WordwiseEncoder:
     """Encoder that runs the transducer on every word it has not seen lately."""
 
     def word(text: str) -> bytes:
-        machine = Transducer(table)
-        ids = machine.feed(text.encode()) + machine.finish()
+        data = text.encode()
+        if len(data) > 4 * table.lookahead:
+            machine = Transducer(table)
+            ids = machine.feed(data) + machine.finish()
+        else:
+            ids = tokens_up_to(len(data), [*accumulate(data, getitem, initial=table.start)])
         return struct.pack(f"<{len(ids)}I", *ids)
 
     special = special_pattern(table.specials)

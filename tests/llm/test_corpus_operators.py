@@ -245,6 +245,22 @@ def test_transducer_on_random_bytes_and_pieces(tokenizer):
     assert out + machine.finish() == [t.id for t in library.model.tokenize("".join(letters[b] for b in long.encode()))]
 
 
+def test_encoder_works_out_each_situation_once(tokenizer, monkeypatch):
+    from tokenizers import Tokenizer
+
+    library, table = Tokenizer.from_file(tokenizer), bpe.MergeTable(tokenizer)
+    encoder, ids = bpe.transducing_encoder(table), lambda text: np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    encoder.encode("a " + "xq" * 40)
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "stand_together", lambda *_: pytest.fail("worked out again"))
+        assert encoder.encode("a " + "xq" * 60) == ids("a " + "xq" * 60)
+    # With room for few states, they are forgotten in the middle of words.
+    monkeypatch.setattr(bpe, "STATES", 7)
+    for text in ("remembered and forgotten wörds", "unbelievable " * 3 + "mis" * 300):
+        assert encoder.encode(text) == ids(text)
+    assert len(table._states) <= 7
+
+
 def test_token_records_round_trip(spark, docs, rows, tokenizer):
     from tokenizers import Tokenizer
 
