@@ -95,7 +95,9 @@ def library_encoder(path: str) -> WordwiseEncoder:
     letters = {b: c for c, b in byte_letters().items()}
 
     def word(text: str) -> bytes:
-        return np.array([t.id for t in model.tokenize(text.encode().decode("latin-1").translate(letters))], dtype="<u4").tobytes()
+        spelled = (text if text.isascii() else text.encode().decode("latin-1")).translate(letters)
+        ids = [t.id for t in model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def whole(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()

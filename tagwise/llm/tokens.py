@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 import regex
@@ -11,8 +12,10 @@ from pyspark.sql import SparkSession
 #: How byte-level tokenizers cut a text before merging: contractions, words, numbers, marks, white space.
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space beside other white space; without any, every space starts a new piece.
-_LOOSE = regex.compile(r" \s|\s ")
+_LOOSE = re.compile(r" (?:\s|(?<=\s ))")
 _SINGLE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
+#: All Unicode versions agree on the letters before this one.
+_NEWER = "\u0250"
 
 
 def byte_letters() -> dict[str, int]:
@@ -61,8 +64,16 @@ class WordwiseEncoder:
     def __init__(self, word: Callable[[str], bytes], whole: Callable[[str], bytes], special: regex.Pattern | None, most: int = 500_000):
         self._whole, self._special, self._most = whole, special, most
         self._pretokens = Remembered(word)
-        # Letters after a space are one piece, which needs no cutting.
-        self._pieces = Remembered(lambda w: word(" " + w) if w.isascii() and w.isalpha() else self.plain(" " + w))
+        self._pieces, self._word = Remembered(self._piece), word
+
+    def _piece(self, text: str) -> bytes:
+        """Ids of what stands between two single spaces, with the first of them."""
+        # Letters after a space need no cutting, and a mark at their end is a piece of its own.
+        if text.isalpha() and max(text) < _NEWER:
+            return self._word(" " + text)
+        if text[-1:] in {".", ",", ":", ";", "!", "?"} and text[:-1].isalpha() and max(text) < _NEWER:
+            return self._pieces[text[:-1]] + self._pretokens[text[-1]]
+        return self.plain(" " + text)
 
     def plain(self, text: str) -> bytes:
         """Ids of a text without special tokens."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tagwise.llm import bpe, line_dedup, mixture, near_dedup, page_text, passage_dedup, quality, token_records, vector_search
 from tagwise.llm.common import WordHasher, bounded, maybe_among, window_hashes
 from tagwise.llm.fingerprints import PARAGRAPH, fingerprint, likeness, paragraph_digests
-from tagwise.llm.tokens import byte_letters
+from tagwise.llm.tokens import WordwiseEncoder, byte_letters
 from tagwise.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -261,6 +261,17 @@ def test_encoder_works_out_each_situation_once(tokenizer, monkeypatch):
     assert len(table._states) <= 7
 
 
+def test_words_are_encoded_once_with_or_without_a_mark():
+    asked = []
+    encoder = WordwiseEncoder(lambda piece: asked.append(piece) or piece.encode(), str.encode, None)
+    for text in ("so tree, tree. tree größe größe! 5, a.b x.\n", "loose  tree \t so größe\u2003 tree,", ", . größe?"):
+        assert encoder.encode(text) == text.encode()
+    encoder = WordwiseEncoder(lambda piece: asked.append(piece) or piece.encode(), str.encode, None)
+    asked.clear()
+    encoder.encode("so tree, tree. tree größe! größe")
+    assert asked.count(" tree") == asked.count(" größe") == 1
+
+
 def test_token_records_round_trip(spark, docs, rows, tokenizer):
     from tokenizers import Tokenizer
 
