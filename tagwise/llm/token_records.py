@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import cache
 
@@ -91,12 +92,12 @@ def library_encoder(path: str) -> WordwiseEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model = tokenizer.model
-    letters = {b: c for c, b in byte_letters().items()}
+    tokenize = tokenizer.model.tokenize
+    letters = "".join(sorted(byte_letters(), key=byte_letters().get))
 
     def word(text: str) -> bytes:
-        spelled = (text if text.isascii() else text.encode().decode("latin-1")).translate(letters)
-        ids = [t.id for t in model.tokenize(spelled)]
+        spelled, _ = charmap_decode(text.encode(), "strict", letters)
+        ids = [t.id for t in tokenize(spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def whole(text: str) -> bytes:

@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 
 #: How byte-level tokenizers cut a text before merging: contractions, words, numbers, marks, white space.
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A space beside other white space; without any, every space starts a new piece.
-_LOOSE = re.compile(r" (?:\s|(?<=\s ))")
-_SINGLE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
+#: A space that starts a new piece, whatever comes after it.
+_FIRST_SPACE = re.compile(r"(?<=\S) ")
 #: All Unicode versions agree on the letters before this one.
 _NEWER = "\u0250"
+_MARKS = frozenset(".,:;!?")
 
 
 def byte_letters() -> dict[str, int]:
@@ -38,58 +38,93 @@ def tokenizer_file(spark: SparkSession, path: str) -> Callable[[], str]:
     return local
 
 
+def _letters(text: str) -> bool:
+    """Whether ``text`` is one or more letters that all Unicode versions know."""
+    return text.isalpha() and (text.isascii() or max(text) < _NEWER)
+
+
 class Remembered(dict):
     """Results of a function by argument, made when first asked for; those of long arguments are not kept."""
 
     def __init__(self, make: Callable[[str], bytes], longest: int = 200):
         super().__init__()
-        self._make, self._longest = make, longest
+        self._make, self._longest, self._before = make, longest, {}
 
     def __missing__(self, key: str) -> bytes:
-        made = self._make(key)
+        made = self._before.get(key)
+        if made is None:
+            made = self._make(key)
         if len(key) <= self._longest:
             self[key] = made
         return made
 
+    def forget(self) -> None:
+        """Drop the results that nobody has asked for since the last call."""
+        self._before = dict(self)
+        self.clear()
+
+
+class LooseSpace(Exception):
+    """A space follows other white space, so no piece needs to start there."""
+
 
 class WordwiseEncoder:
     """Encodes texts word by word with a bounded memory of the words seen.
 
-    A single space between two words always starts a new piece, whatever
-    stands around it, so each word is encoded once with its space. ``word``
-    encodes one piece that no token may cross; ``special`` finds texts that
-    hold special tokens, and ``whole`` encodes those.
+    A space after anything but white space always starts a new piece, so each
+    word is encoded once with its space. ``word`` encodes one piece that no
+    token may cross; ``special`` finds texts that hold special tokens, and
+    ``whole`` encodes those.
     """
 
-    def __init__(self, word: Callable[[str], bytes], whole: Callable[[str], bytes], special: regex.Pattern | None, most: int = 500_000):
+    def __init__(self, word: Callable[[str], bytes], whole: Callable[[str], bytes], special: regex.Pattern | None, most: int = 800_000):
         self._whole, self._special, self._most = whole, special, most
-        self._pretokens = Remembered(word)
+        self._pretokens = Remembered(self._pretoken)
         self._pieces, self._word = Remembered(self._piece), word
 
+    def _pretoken(self, text: str) -> bytes:
+        """Ids of a piece that no token may cross; letters after a space are remembered as a word."""
+        return self._pieces[text[1:]] if text[0] == " " and _letters(text[1:]) else self._word(text)
+
     def _piece(self, text: str) -> bytes:
-        """Ids of what stands between two single spaces, with the first of them."""
+        """Ids of what stands between two spaces, with the first of them."""
         # Letters after a space need no cutting, and a mark at their end is a piece of its own.
-        if text.isalpha() and max(text) < _NEWER:
+        if _letters(text):
             return self._word(" " + text)
-        if text[-1:] in {".", ",", ":", ";", "!", "?"} and text[:-1].isalpha() and max(text) < _NEWER:
+        if text[-1:] in _MARKS and _letters(text[:-1]):
             return self._pieces[text[:-1]] + self._pretokens[text[-1]]
+        if not text or text[-1].isspace():
+            raise LooseSpace
         return self.plain(" " + text)
 
     def plain(self, text: str) -> bytes:
         """Ids of a text without special tokens."""
         return b"".join(map(self._pretokens.__getitem__, PRETOKEN.findall(text)))
 
+    def _joined(self, pieces: list[str]) -> bytes:
+        """Ids of pieces with a space between them; only the last may end with white space."""
+        first, *rest = pieces
+        if not rest:
+            return self.plain(first)
+        if first[-1:].isspace():
+            raise LooseSpace
+        last = rest.pop()
+        return b"".join([self.plain(first), *map(self._pieces.__getitem__, rest), self.plain(" " + last)])
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         for known in (self._pieces, self._pretokens):
-            if len(known) > self._most:
-                known.clear()
+            # Common words survive, so that they are not all encoded again.
+            if len(known) > self._most // 2:
+                known.forget()
         if self._special and self._special.search(text):
             return self._whole(text)
         if len(text) > 2_000_000:
             return self.plain(text)
-        first, *rest = _SINGLE_SPACE.split(text) if _LOOSE.search(text) else text.split(" ")
-        return self.plain(first) + b"".join(map(self._pieces.__getitem__, rest))
+        try:
+            return self._joined(text.split(" "))
+        except LooseSpace:
+            return self._joined(_FIRST_SPACE.split(text))
 
 
 def special_pattern(strings) -> regex.Pattern | None:

@@ -272,6 +272,16 @@ def test_words_are_encoded_once_with_or_without_a_mark():
     assert asked.count(" tree") == asked.count(" größe") == 1
 
 
+def test_common_words_stay_known_when_others_are_forgotten():
+    asked = []
+    encoder = WordwiseEncoder(lambda piece: asked.append(piece) or piece.encode(), str.encode, None, most=40)
+    for i in range(50):
+        text = f"so tree {' '.join('xyz'[i % 3] * j for j in range(i + 1, i + 9))} tree&& tree\n"
+        assert encoder.encode(text) == text.encode()
+        assert len(encoder._pieces) <= 40
+    assert asked.count(" tree") == 1
+
+
 def test_token_records_round_trip(spark, docs, rows, tokenizer):
     from tokenizers import Tokenizer
 
