@@ -42,7 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to as a check of the round trip."""
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), byte_tokenizer())
+    # Stored in between, so that a task runs one Python worker with the tokenizer at a time, not two.
+    encoded = stored(bpe.encode(docs.select("doc_id", "source", "text"), byte_tokenizer()), "encoded-texts")
     decoded = bpe.decode(encoded, byte_tokenizer())
     whole = F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))
     return decoded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", whole.alias("exact"))

@@ -30,3 +30,12 @@ def test_all_stages_take_odd_rows(spark):
     found = {t["doc_id"] for t in tokens}
     assert 301 not in found
     assert not found & set(range(0, 200, 2))
+
+
+def test_a_task_runs_one_python_worker_with_the_tokenizer(spark, capsys):
+    docs = spark.createDataFrame([(1, "a", "river stone"), (2, None, None)], "doc_id long, source string, text string")
+    tokens = corpus_pipeline.encode_tokens(spark, docs, "")
+    capsys.readouterr()
+    tokens.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert all(t["exact"] for t in tokens.collect())
